@@ -103,10 +103,14 @@ retention AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
+    """A WITH clause of the given common table expressions."""
     return "WITH " + ",".join(ctes) + "\n"
 
 
+_with = with_ctes
+
+
 def _segments(compat: bool) -> str:
     w = _SHARED_WINDOW if compat else _OWN_WINDOW
     hav = _HAVERSINE.format(plat="prev_latitude_deg", plon="prev_longitude_deg")
@@ -117,6 +121,13 @@ _STAGED_OK = _STAGED.format(alt_op="*")
 _BASE = (_STAGED_OK, _segments(False), _ACTIVITIES)
 _BASE_COMPAT = (_STAGED_OK, _segments(True), _ACTIVITIES)
 _ALL = _BASE + (_USERS, _COHORTS)
+
+# Building blocks for other SQL: staged points through activities, users and
+# retention, as common table expressions.
+ACTIVITY_CTES = _BASE
+COHORT_CTES = _ALL
+STAGED_CTES = (_STAGED_OK,)
+SEGMENT_CTES = (_STAGED_OK, _segments(False))
 _RAW_COLS = "user_id, activity_id, latitude, longitude, altitude_ft, timezone('UTC', \"timestamp\") AS \"timestamp\""
 
 VALID_COORDINATE_POINTS_SQL = f"""
