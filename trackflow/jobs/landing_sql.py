@@ -100,3 +100,7 @@ SELECT path, user_id, activity_id, first_point, uploaded_at,
 FROM firsts
 WHERE trunc((epoch_us(uploaded_at) - epoch_us(first_point)) / 86400000000.0) >= 30"""
 )
+
+# The current track files through their parsed points, as common table
+# expressions (tracks, arrays, numbered, body, judged, points).
+LANDING_CTES = _TRACKS + "," + _LINES

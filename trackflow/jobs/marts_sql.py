@@ -5,16 +5,23 @@ Each constant is one query over views named after the stored tables
 Spark code and share only these common table expressions.
 """
 
-# Staged points: valid coordinates, 2007 on, altitude in metres, UTC timestamps.
+# Raw points with UTC wall-clock timestamps.
+RAW_UTC = """
+raw_utc AS (
+  SELECT user_id, activity_id, latitude, longitude, altitude_ft, timezone('UTC', "timestamp") AS "timestamp"
+  FROM raw_points
+)"""
+
+# Staged points: valid coordinates, 2007 on, altitude in metres.
 _STAGED = """
 staged AS (
   SELECT user_id, activity_id,
          latitude AS latitude_deg, longitude AS longitude_deg,
          CASE WHEN altitude_ft = -777 THEN NULL ELSE altitude_ft {alt_op} 0.3048 END AS altitude,
-         timezone('UTC', "timestamp") AS activity_timestamp
-  FROM raw_points
+         "timestamp" AS activity_timestamp
+  FROM {source}
   WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-    AND "timestamp" >= TIMESTAMPTZ '2007-01-01 00:00:00+00'
+    AND "timestamp" >= TIMESTAMP '2007-01-01 00:00:00'
 )"""
 
 _HAVERSINE = """CASE WHEN {plat} IS NULL OR {plon} IS NULL THEN NULL ELSE
@@ -117,9 +124,14 @@ def _segments(compat: bool) -> str:
     return _SEGMENTS % {"w": w, "own": _OWN_WINDOW, "hav": hav}
 
 
-_STAGED_OK = _STAGED.format(alt_op="*")
+_STAGED_OK = RAW_UTC + "," + _STAGED.format(alt_op="*", source="raw_utc")
 _BASE = (_STAGED_OK, _segments(False), _ACTIVITIES)
 _BASE_COMPAT = (_STAGED_OK, _segments(True), _ACTIVITIES)
+
+
+def activity_ctes_over(source: str) -> tuple[str, ...]:
+    """Staged points through activities and users, over a raw-shaped relation with UTC times."""
+    return (_STAGED.format(alt_op="*", source=source), _segments(False), _ACTIVITIES, _USERS)
 _ALL = _BASE + (_USERS, _COHORTS)
 
 # Building blocks for other SQL: staged points through activities, users and
@@ -145,7 +157,7 @@ SELECT user_id, activity_id, latitude, longitude,
 FROM raw_points"""
 
 STAGED_POINTS_SQL = _with(_STAGED_OK) + "SELECT * FROM staged"
-STAGED_POINTS_COMPAT_SQL = _with(_STAGED.format(alt_op="/")) + "SELECT * FROM staged"
+STAGED_POINTS_COMPAT_SQL = _with(RAW_UTC, _STAGED.format(alt_op="/", source="raw_utc")) + "SELECT * FROM staged"
 
 PREVIOUS_POINT_SQL = _with(_STAGED_OK, _segments(False)) + """
 SELECT user_id, activity_id, activity_timestamp, latitude_deg, longitude_deg,
