@@ -1,17 +1,19 @@
 """DuckDB SQL stating what the landing jobs return, used to test them."""
 
-_TRACKS = r"""
+_TRACKS_TEMPLATE = r"""
 tracks AS (
   SELECT path,
          split_part(path, '/', 2) AS user_id,
          regexp_replace(regexp_extract(path, '([^/]*)$', 1), '^(.*[^.].*)\.[^.]*$', '\1') AS activity_id,
-         max(generation) AS generation,
-         arg_max(timezone('UTC', uploaded_at), generation) AS uploaded_at,
-         arg_max(content, generation) AS content
+         PICKGEN(generation) AS generation,
+         PICK(timezone('UTC', uploaded_at), generation) AS uploaded_at,
+         PICK(content, generation) AS content
   FROM track_files
   WHERE starts_with(path, 'Data/') AND ends_with(path, '.plt')
   GROUP BY path
 )"""
+_TRACKS = _TRACKS_TEMPLATE.replace("PICKGEN", "max").replace("PICK", "arg_max")
+_FIRST_TRACKS = _TRACKS_TEMPLATE.replace("PICKGEN", "min").replace("PICK", "arg_min")
 
 _LINES = r"""
 arrays AS (
@@ -104,3 +106,6 @@ WHERE trunc((epoch_us(uploaded_at) - epoch_us(first_point)) / 86400000000.0) >=
 # The current track files through their parsed points, as common table
 # expressions (tracks, arrays, numbered, body, judged, points).
 LANDING_CTES = _TRACKS + "," + _LINES
+
+# The same, taking each path's first generation, as a stream of notices does.
+FIRST_LANDING_CTES = _FIRST_TRACKS + "," + _LINES

@@ -40,13 +40,14 @@ def merge_activities(spark: SparkSession, path: str, changed: DataFrame) -> Data
     changed = storage.materialise(storage.with_bucket(changed.select(*ACTIVITY_COLUMNS)))
     buckets = _touched_buckets(changed)
     if buckets:
-        stored = spark.read.parquet(path).where(F.col(storage.BUCKET_COLUMN).isin(buckets))
+        stored = spark.read.schema(changed.schema).parquet(path)
+        stored = stored.where(F.col(storage.BUCKET_COLUMN).isin(buckets))
         kept = stored.join(changed.select("activity_sk"), "activity_sk", "left_anti")
         merged = storage.materialise(
             kept.select(*ACTIVITY_COLUMNS, storage.BUCKET_COLUMN).unionByName(changed)
         )
         storage.rewrite_partitions(merged, path, [storage.BUCKET_COLUMN])
-    return read_activities(spark, path)
+    return spark.read.schema(changed.schema).parquet(path).select(*ACTIVITY_COLUMNS)
 
 
 def merge_users(spark: SparkSession, users_path: str, activities_path: str, new_points: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def merge_users(spark: SparkSession, users_path: str, activities_path: str, new_
     changed = storage.materialise(storage.with_bucket(build_users(acts)))
     buckets = _touched_buckets(changed)
     if buckets:
-        stored = spark.read.parquet(users_path).where(F.col(storage.BUCKET_COLUMN).isin(buckets))
+        stored = spark.read.schema(changed.schema).parquet(users_path)
+        stored = stored.where(F.col(storage.BUCKET_COLUMN).isin(buckets))
         kept = stored.join(changed.select("user_id"), "user_id", "left_anti")
         merged = storage.materialise(kept.select(*USER_COLUMNS, storage.BUCKET_COLUMN).unionByName(changed))
         storage.rewrite_partitions(merged, users_path, [storage.BUCKET_COLUMN])
