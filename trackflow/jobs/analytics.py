@@ -153,3 +153,50 @@ def mode_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return modes.suspicious_activities(_activities(spark, data_dir), _spans(spark, data_dir))
+
+
+# Models and spatial grouping
+
+
+def _model_path(spark: SparkSession) -> str:
+    from trackflow.config import new_run_dir
+
+    return new_run_dir(spark, "travel-mode-model")
+
+
+def _mode_inputs(spark: SparkSession, data_dir: str):
+    from trackflow.operators import travel_mode
+
+    staged = _staged(spark, data_dir)
+    acts = _stored_activities(spark, data_dir)
+    spans = _spans(spark, data_dir)
+    features = travel_mode.activity_features(staged, acts).checkpoint()
+    return travel_mode, acts, spans, features
+
+
+def train_travel_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the travel-mode classifier, store it, and report held-out accuracy."""
+    tm, acts, spans, features = _mode_inputs(spark, data_dir)
+    return tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), _model_path(spark))
+
+
+def predict_travel_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the classifier, then predict the mode of every unlabelled activity."""
+    tm, acts, spans, features = _mode_inputs(spark, data_dir)
+    path = _model_path(spark)
+    tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), path)
+    return tm.predict_travel_mode(path, tm.unlabelled_activities(features, acts, spans))
+
+
+def start_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means regions (k = 8) of activity start points."""
+    from trackflow.operators.clustering import start_point_clusters as clusters
+
+    return clusters(_stored_activities(spark, data_dir), k=8, max_rounds=50)
+
+
+def route_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes travelled more than once, grouped by the cells along their whole length."""
+    from trackflow.operators.clustering import route_shape_clusters as routes
+
+    return routes(_staged(spark, data_dir), _activities(spark, data_dir))
