@@ -85,20 +85,26 @@ def body_lines(files: DataFrame) -> DataFrame:
     ``reason``, which is NULL for a point and otherwise the first of
     'field_count', 'bad_number', 'bad_timestamp' that applies.
     """
+    # Each line is stripped and split once, inside the generator, so the
+    # fields are a generated column that later predicates reference instead
+    # of recomputing the split for every test.
+    lines = F.transform(
+        split_lines(F.col("content")),
+        lambda l: F.struct(l.alias("line"), F.split(strip_text(l), ",").alias("f")),
+    )
     exploded = files.select(
         "path",
         "user_id",
         "activity_id",
-        F.posexplode(split_lines(F.col("content"))).alias("pos", "line"),
+        F.posexplode(lines).alias("pos", "l"),
     ).where(F.col("pos") >= HEADER_LINES)
-    fields = F.split(strip_text(F.col("line")), ",")
     parts = exploded.select(
         "path",
         "user_id",
         "activity_id",
         (F.col("pos") - HEADER_LINES + 1).cast("bigint").alias("line_no"),
-        "line",
-        fields.alias("f"),
+        F.col("l.line").alias("line"),
+        F.col("l.f").alias("f"),
     )
     f = [F.get(F.col("f"), i) for i in range(FIELDS_PER_LINE)]
     stamp_text = F.concat(f[5], F.lit(" "), f[6])
