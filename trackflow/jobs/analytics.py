@@ -42,10 +42,7 @@ def _stored_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_ids_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged points lacking a user or activity id."""
-    staged = _staged(spark, data_dir)
-    return quality.check_not_null(staged, "user_id").unionByName(
-        quality.check_not_null(staged.where("user_id IS NOT NULL"), "activity_id")
-    )
+    return quality.check_any_null(_staged(spark, data_dir), ["user_id", "activity_id"])
 
 
 def check_orphan_activities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,14 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
+def check_any_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows where any of the columns is NULL, in one pass."""
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return df.where(cond)
+
+
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """One row per non-NULL value occurring more than once, with its count."""
     return (
@@ -105,18 +113,12 @@ def quality_report(staged: DataFrame, acts: DataFrame, user_table: DataFrame) ->
                 ("activity_sk", "not_null", "error", "sk"),
                 ("activity_id", "not_null", "error", "a"),
                 ("user_id", "not_null", "error", "u"),
-            ],
-        ),
-        _stacked(_count_rows(check_relationship(acts, "user_id", user_table, "user_id")), "activities",
-                 [("user_id", "relationships", "error", "n")]),
-        _stacked(
-            acts_row,
-            "activities",
-            [
                 ("total_distance_km", "at_least_one", "error", "d1"),
                 ("total_distance_km", "between", "warn", "dr"),
             ],
         ),
+        _stacked(_count_rows(check_relationship(acts, "user_id", user_table, "user_id")), "activities",
+                 [("user_id", "relationships", "error", "n")]),
         _stacked(_count_rows(check_unique(user_table, "user_id")), "users",
                  [("user_id", "unique", "error", "n")]),
         _stacked(users_row, "users", [("user_id", "not_null", "error", "u")]),

@@ -9,7 +9,9 @@ file's own row, so numbering is exact however files are spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions.text import NUMBER_PATTERN, is_number, strip_text
@@ -23,6 +25,54 @@ TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 NAN_PATTERN = r"^\s*[+-]?(?i:nan)\s*$"
 
 
+def relative_path(file_path: Column, root: str) -> Column:
+    """A file's path below root, decoded from the percent-encoded file URI.
+
+    A literal '+' is protected first, since URL decoding would turn it into a
+    space. Matching uses root's path part, so 'file:', 'hdfs://host' or
+    's3a://bucket' prefixes do not matter.
+    """
+    root_path = urlparse(root).path.rstrip("/") or ""
+    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(decoded, r"\Q" + root_path + r"\E/(.*)$", 1)
+
+
+def _folder_rows(files: DataFrame, root: str) -> DataFrame:
+    meta = F.col("_metadata")
+    return files.select(
+        relative_path(meta.getField("file_path"), root).alias("path"),
+        F.unix_micros(meta.getField("file_modification_time")).alias("generation"),
+        meta.getField("file_modification_time").alias("uploaded_at"),
+        meta.getField("file_size").alias("size_bytes"),
+        F.col("value").alias("content"),
+    )
+
+
+def read_track_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Track files stored as files under root, shaped like the landing table.
+
+    Each .plt file is read whole (one row per file, so lines can be numbered
+    by position); path is relative to root, and the modification time serves
+    as upload time and generation. Spark's file listing skips names that
+    start with '_' or '.'.
+    """
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.plt")
+    return _folder_rows(files, root)
+
+
+def read_track_folder_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Track files arriving under root, as a stream shaped like the landing table."""
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.plt")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _folder_rows(reader.text(root, wholetext=True), root)
+
+
+def export_track_table(table: DataFrame, path: str) -> None:
+    """Write the track table as CSV files with a header line."""
+    table.write.mode("overwrite").option("header", True).csv(path)
+
+
 def is_track_path(path: Column) -> Column:
     """Object names under 'Data/' ending in '.plt', case-sensitive, any depth."""
     return path.startswith("Data/") & path.endswith(".plt")

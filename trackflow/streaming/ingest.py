@@ -33,7 +33,13 @@ from trackflow.plans import storage
 from trackflow.plans.incremental import merge_activities
 from trackflow.plans.marts import read_activities
 from trackflow.schemas import ACTIVITY_COLUMNS, RAW_COLUMNS, REJECT_COLUMNS, TRACK_FILES
-from trackflow.sources.track_files import activity_from_path, body_lines, is_track_path, user_from_path
+from trackflow.sources.track_files import (
+    activity_from_path,
+    body_lines,
+    is_track_path,
+    read_track_folder_stream,
+    user_from_path,
+)
 
 BATCH = "batch_id"
 
@@ -133,13 +139,18 @@ def start_track_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    plain_files: bool = False,
 ) -> StreamingQuery:
     """Start loading arriving track files from landing_dir into the tables under sink.
 
-    With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps polling at ``processing_time``.
+    The landing folder holds upload notices, or with ``plain_files`` the .plt
+    files themselves. With ``available_now`` the query processes everything
+    present and stops; otherwise it keeps polling at ``processing_time``.
     """
-    notices = read_notices(spark, landing_dir, glob, max_files_per_trigger)
+    if plain_files:
+        notices = read_track_folder_stream(spark, landing_dir, max_files_per_trigger)
+    else:
+        notices = read_notices(spark, landing_dir, glob, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         load_batch(spark, batch, batch_id, sink, rollup)
