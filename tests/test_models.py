@@ -6,7 +6,6 @@ import os
 import pytest
 
 from trackflow.jobs import analytics, marts
-from trackflow.operators.activities import activities
 from trackflow.operators.cleaning import stage_points
 from trackflow.operators.clustering import route_shape_clusters
 from trackflow.schemas import RAW_POINTS, TRAVEL_MODES
@@ -65,6 +64,6 @@ def test_route_shapes_group_same_paths(spark):
     rows += track("c", "1", other, t0)
     raw = spark.createDataFrame(rows, RAW_POINTS)
     staged = stage_points(raw)
-    routes = route_shape_clusters(staged, activities(staged)).collect()
+    routes = route_shape_clusters(staged).collect()
     assert len(routes) == 1
     assert (routes[0].activities, routes[0].users) == (3, 2)

@@ -196,4 +196,4 @@ def route_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes travelled more than once, grouped by the cells along their whole length."""
     from trackflow.operators.clustering import route_shape_clusters as routes
 
-    return routes(_staged(spark, data_dir), _activities(spark, data_dir))
+    return routes(_staged(spark, data_dir))
