@@ -103,15 +103,12 @@ def reuploaded_activities(raw: DataFrame) -> DataFrame:
     """Activities whose rows all occur at least twice: a track loaded more than once.
 
     ``loads`` is the smallest multiplicity of any distinct row of the activity.
-    The rows are shuffled once, by activity; counting each distinct row and then
-    rolling up per activity both reuse that partitioning.
+    Repeats of a row are counted first, grouped by the whole row and combined
+    in every task before the shuffle, so neither a row repeated very many times
+    nor a very large activity is gathered in one task; the per-activity roll-up
+    then sees one row per distinct point, again partially aggregated.
     """
-    per_row = (
-        raw.select(*RAW_COLUMNS)
-        .repartition("user_id", "activity_id")
-        .groupBy(*RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_row = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("user_id", "activity_id")
         .agg(

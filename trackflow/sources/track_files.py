@@ -248,12 +248,13 @@ def track_table(files: DataFrame) -> DataFrame:
 def landing_inventory(track_files: DataFrame) -> DataFrame:
     """Versions, deliveries and latest state of every object in the landing folder.
 
-    Only metadata columns are read. Rows are shuffled once, by path; counting
-    deliveries per version and rolling versions up per path both reuse it.
+    Only metadata columns are read. Deliveries are counted per (path,
+    generation) and then rolled up per path; both steps combine rows in every
+    task before shuffling, so an object delivered very many times is never
+    gathered in one task.
     """
     per_version = (
         track_files.select("path", "generation", "uploaded_at", "size_bytes")
-        .repartition("path")
         .groupBy("path", "generation")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
