@@ -15,34 +15,44 @@ from trackflow.functions.keys import surrogate_key
 from trackflow.functions.text import coordinate_label
 from trackflow.functions.time import elapsed_seconds
 from trackflow.functions.geo import haversine_km
-from trackflow.operators.segments import activity_window, shared_id_window, with_previous_point
+from trackflow.operators.ordering import (
+    DEFAULT_LIMITS,
+    SkewLimits,
+    hot_positions,
+    lag_previous,
+    point_ordering,
+    rollup_positions,
+    split_hot,
+    with_distance,
+)
+from trackflow.operators.segments import activity_window, shared_id_window
 from trackflow.schemas import ACTIVITY_COLUMNS
 
 KEY = ["user_id", "activity_id"]
 
 
-def _ordered_points(staged: DataFrame, compat: bool = False) -> DataFrame:
-    """Segments plus flags for the first and last point of each activity.
+def _rollup(staged: DataFrame, compat: bool = False, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
+    """One row per activity with every measure the fact table needs.
 
-    With ``compat`` the points are hash-partitioned by activity_id alone; that
-    one shuffle serves both the shared-id window and the per-activity window.
+    Ordinary activities: one shuffle by the ordering key, the lag window, and
+    first/last-row flags from the per-activity window, aggregated in the same
+    stage. With ``compat`` the points are hash-partitioned by activity_id
+    alone; that one shuffle serves both the shared-id window and the
+    per-activity window. Activities with a very large number of points are
+    rolled up from their distinct rows in time chunks instead.
     """
+    keys, order = point_ordering(compat)
+    ordinary, heavy = split_hot(staged, keys, limits.hot_points)
     if compat:
-        staged = staged.repartition("activity_id")
-    seg = with_previous_point(staged, compat)
+        ordinary = ordinary.repartition("activity_id")
     w = activity_window()
-    flags = [
+    pts = with_distance(lag_previous(ordinary, keys, order)).select(
+        "*",
         (F.row_number().over(w) == 1).alias("is_first"),
         F.lead(F.lit(1)).over(w).isNull().alias("is_last"),
-    ]
-    return seg.select("*", *flags)
-
-
-def _rollup(staged: DataFrame, compat: bool = False) -> DataFrame:
-    """One row per activity with every measure the fact table needs."""
-    pts = _ordered_points(staged, compat)
+    )
     first, last = F.col("is_first"), F.col("is_last")
-    return pts.groupBy(*KEY).agg(
+    rolled = pts.groupBy(*KEY).agg(
         F.min("activity_timestamp").alias("activity_started_timestamp"),
         F.max("activity_timestamp").alias("activity_ended_timestamp"),
         F.count(F.lit(1)).alias("total_gps_points"),
@@ -52,6 +62,10 @@ def _rollup(staged: DataFrame, compat: bool = False) -> DataFrame:
         F.max(F.when(last, F.col("latitude_deg"))).alias("latitude_end"),
         F.max(F.when(last, F.col("longitude_deg"))).alias("longitude_end"),
     )
+    if heavy is not None:
+        positions = hot_positions(heavy, keys, order, limits.chunk_seconds)
+        rolled = rolled.unionByName(rollup_positions(positions))
+    return rolled
 
 
 def _finish(rolled: DataFrame) -> DataFrame:
@@ -79,13 +93,13 @@ def _finish(rolled: DataFrame) -> DataFrame:
     ).select(*ACTIVITY_COLUMNS)
 
 
-def activities(staged: DataFrame, compat: bool = False) -> DataFrame:
+def activities(staged: DataFrame, compat: bool = False, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """The 17-column activity fact table, one row per (user_id, activity_id).
 
     ``compat`` takes segment distances from the activity_id-only ordering of the
     published model; timing, counts, endpoints and keys are unaffected.
     """
-    return _finish(_rollup(staged, compat))
+    return _finish(_rollup(staged, compat, limits))
 
 
 def activity_timing(staged: DataFrame) -> DataFrame:
@@ -138,15 +152,19 @@ def shared_activity_ids(acts: DataFrame) -> DataFrame:
     )
 
 
-def distance_leak_report(staged: DataFrame) -> DataFrame:
+def distance_leak_report(staged: DataFrame, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Extra km the activity_id-only ordering adds to activities with a shared id.
 
     distance_km is the activity's total distance, compat_distance_km the total
     under the published ordering. Points are shuffled once, by activity_id: the
     two orderings, the per-activity sums and the count of users sharing the id
-    all reuse that partitioning, so no join is needed.
+    all reuse that partitioning, so no join is needed. Activity ids with a very
+    large number of points are rolled up from distinct rows in time chunks.
     """
-    pts = staged.repartition("activity_id")
+    shared_keys, shared_order = point_ordering(compat=True)
+    own_keys, own_order = point_ordering(compat=False)
+    ordinary, heavy = split_hot(staged, shared_keys, limits.hot_points)
+    pts = ordinary.repartition("activity_id")
     own, shared = activity_window(), shared_id_window()
     lat, lon = F.col("latitude_deg"), F.col("longitude_deg")
     dist = haversine_km(F.lag(lat).over(own), F.lag(lon).over(own), lat, lon)
@@ -156,6 +174,14 @@ def distance_leak_report(staged: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.sum("d").alias("distance_km"), F.sum("cd").alias("compat_distance_km"))
     )
+    if heavy is not None:
+        mine = rollup_positions(hot_positions(heavy, own_keys, own_order, limits.chunk_seconds))
+        theirs = rollup_positions(hot_positions(heavy, shared_keys, shared_order, limits.chunk_seconds))
+        both = both.unionByName(
+            mine.select(*KEY, F.col("total_distance_km").alias("distance_km")).join(
+                theirs.select(*KEY, F.col("total_distance_km").alias("compat_distance_km")), KEY
+            )
+        )
     sharing = F.count(F.lit(1)).over(Window.partitionBy("activity_id"))
     return (
         both.select("*", sharing.alias("sharing_users"))

@@ -1,7 +1,8 @@
 """Consecutive-point segments: previous point, great-circle distance, speed.
 
-Points of an activity are ordered by time, then latitude, then longitude, so
-timestamp ties resolve the same way on every run. The window is partitioned by
+Points of an activity are ordered by time, then latitude, then longitude (and
+altitude for rows equal in all three), so timestamp ties resolve the same way
+on every run. The window is partitioned by
 the activity key, which is also the grouping key of the activity roll-up:
 Spark shuffles the points once and reuses that partitioning downstream.
 """
@@ -11,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackflow.functions.geo import EARTH_RADIUS_KM, haversine_km
 from trackflow.functions.time import elapsed_seconds
+from trackflow.operators.ordering import DEFAULT_LIMITS, SkewLimits, previous_points
 from trackflow.schemas import SEGMENT_COLUMNS
 
-POINT_ORDER = ["activity_timestamp", "latitude_deg", "longitude_deg"]
+POINT_ORDER = ["activity_timestamp", "latitude_deg", "longitude_deg", "altitude"]
 DEFAULT_MAX_KPH = 1000.0
 
 
@@ -31,34 +32,20 @@ def shared_id_window() -> Window:
     another user's point count as distance.
     """
     return Window.partitionBy("activity_id").orderBy(
-        "activity_timestamp", "user_id", "latitude_deg", "longitude_deg"
+        "activity_timestamp", "user_id", "latitude_deg", "longitude_deg", "altitude"
     )
 
 
-def with_previous_point(staged: DataFrame, compat: bool = False) -> DataFrame:
+def with_previous_point(staged: DataFrame, compat: bool = False, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Staged points plus the previous point's coordinates and time, and its distance.
 
     Adds prev_latitude_deg, prev_longitude_deg, prev_timestamp and
     distance_from_prev_point_km (NULL on the first point). Points removed by
     staging are not bridged as gaps: the previous staged point is used.
+    Activities with a very large number of points are ordered in time chunks
+    (see trackflow.operators.ordering), with the same result.
     """
-    w = shared_id_window() if compat else activity_window()
-    prev = staged.select(
-        "*",
-        F.lag("latitude_deg").over(w).alias("prev_latitude_deg"),
-        F.lag("longitude_deg").over(w).alias("prev_longitude_deg"),
-        F.lag("activity_timestamp").over(w).alias("prev_timestamp"),
-    )
-    return prev.withColumn(
-        "distance_from_prev_point_km",
-        haversine_km(
-            F.col("prev_latitude_deg"),
-            F.col("prev_longitude_deg"),
-            F.col("latitude_deg"),
-            F.col("longitude_deg"),
-            EARTH_RADIUS_KM,
-        ),
-    )
+    return previous_points(staged, compat, limits)
 
 
 def previous_point(staged: DataFrame) -> DataFrame:
@@ -74,13 +61,13 @@ def previous_point(staged: DataFrame) -> DataFrame:
     )
 
 
-def segment_distances(staged: DataFrame, compat: bool = False) -> DataFrame:
+def segment_distances(staged: DataFrame, compat: bool = False, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Great-circle km from each staged point to the previous point of its activity.
 
     NULL on an activity's first point. ``compat`` takes the previous point among
     all users sharing the activity_id, as the published model does.
     """
-    return with_previous_point(staged, compat).select(*SEGMENT_COLUMNS)
+    return with_previous_point(staged, compat, limits).select(*SEGMENT_COLUMNS)
 
 
 def segment_speeds(staged: DataFrame) -> DataFrame:
