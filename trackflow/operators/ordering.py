@@ -73,6 +73,22 @@ def hot_keys(points: DataFrame, keys: list[str], hot_points: int) -> DataFrame:
     )
 
 
+# Hot keys found per (session, plan, key, threshold). Both paths give the same
+# result, so an entry that no longer matches changed data can only change how
+# the work is spread, never the answer.
+_FOUND: dict[tuple, list] = {}
+_FOUND_LIMIT = 256
+
+
+def _hot_list(points: DataFrame, keys: list[str], hot_points: int) -> list:
+    memo = (id(points.sparkSession), points.semanticHash(), tuple(keys), hot_points)
+    if memo not in _FOUND:
+        if len(_FOUND) >= _FOUND_LIMIT:
+            _FOUND.clear()
+        _FOUND[memo] = hot_keys(points, keys, hot_points).collect()
+    return _FOUND[memo]
+
+
 def split_hot(
     points: DataFrame, keys: list[str], hot_points: int | None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -82,7 +98,7 @@ def split_hot(
     """
     if hot_points is None:
         return points, None
-    found = hot_keys(points, keys, hot_points).collect()
+    found = _hot_list(points, keys, hot_points)
     if not found:
         return points, None
     schema = points.select(*keys).schema
