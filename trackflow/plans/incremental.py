@@ -29,8 +29,14 @@ def _touched_buckets(df: DataFrame) -> list[int]:
 
 
 def recompute_activities(raw: DataFrame, new_points: DataFrame) -> DataFrame:
-    """Activities with new points, rebuilt from their raw and new points together."""
+    """Activities with new points, rebuilt from their raw and new points together.
+
+    When raw is the bucketed raw table (it has the user_bucket column), only
+    the buckets of touched users are read.
+    """
     keys = new_points.select(*KEY).distinct()
+    if storage.BUCKET_COLUMN in raw.columns:
+        raw = raw.where(F.col(storage.BUCKET_COLUMN).isin(_touched_buckets(new_points)))
     affected = raw.select(*RAW_COLUMNS).join(keys, KEY, "left_semi")
     return build_activities(stage_points(affected.unionByName(new_points.select(*RAW_COLUMNS))))
 

@@ -29,6 +29,15 @@ def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, user_bucket(F.col("user_id"), buckets))
 
 
+def clustered_by_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rows with their bucket, gathered so that each bucket is written by one task.
+
+    Meant for per-user and per-activity tables, whose size is a small fraction
+    of the points; the raw point table is appended task by task instead.
+    """
+    return with_bucket(df, buckets).repartition(buckets, BUCKET_COLUMN)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table can be read at path."""
     try:
