@@ -62,3 +62,9 @@ def test_many_copies_and_chunk_edges(spark):
         )
     single = {(r.user_id, r.activity_id): r for r in act.activities(staged, False, SPLIT).collect()}
     assert single[("w", "b")].total_distance_km == 0.0 and single[("w", "b")].total_gps_points == 4
+
+
+def test_route_signatures_equal(staged):
+    from trackflow.operators.clustering import route_signatures
+
+    _same(route_signatures(staged, limits=SPLIT), route_signatures(staged, limits=PLAIN))

@@ -1,9 +1,10 @@
 """Travel-mode classification of activities from their own GPS points.
 
 Features describe how an activity moves: its average speed, distance and
-duration, and the distribution of its segment speeds, accelerations, pauses and
-altitudes. They are computed with the same per-activity window as the
-segment distances, so building them costs one shuffle of the points. The
+duration, and the distribution of its segment speeds, pauses, sampling
+intervals and altitudes. They are plain aggregates over the segments, so
+building them costs the segments' one shuffle of the points, and very large
+activities are handled by the segments' time-chunk split. The
 classifier is an MLlib random forest trained on activities whose label spans
 agree on one mode.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.time import elapsed_seconds
 from trackflow.operators.modes import label_activities
-from trackflow.operators.segments import activity_window, with_previous_point
+from trackflow.operators.segments import with_previous_point
 
 KEY = ["user_id", "activity_id"]
 TEST_KEY_ENDINGS = ["0", "1", "2"]
@@ -33,7 +34,6 @@ FEATURES = [
     "speed_p50",
     "speed_p90",
     "speed_max",
-    "accel_mean",
     "pause_share",
     "interval_p50",
     "altitude_mean",
@@ -46,20 +46,13 @@ def activity_features(staged: DataFrame, acts: DataFrame) -> DataFrame:
     seg = with_previous_point(staged)
     secs = elapsed_seconds(F.col("prev_timestamp"), F.col("activity_timestamp"))
     speed = F.when(secs > 0, F.col("distance_from_prev_point_km") / (secs / 3600.0))
-    pts = seg.select(
-        *KEY, "activity_timestamp", "latitude_deg", "longitude_deg", "altitude",
-        secs.alias("secs"), speed.alias("speed"),
-    )
-    w = activity_window()
-    accel = F.abs(F.col("speed") - F.lag("speed").over(w)) / F.col("secs")
-    pts = pts.select("*", F.when(F.col("secs") > 0, accel).alias("accel"))
+    pts = seg.select(*KEY, "altitude", secs.alias("secs"), speed.alias("speed"))
     q = F.percentile_approx("speed", [0.1, 0.5, 0.9], 1000)
     per_activity = pts.groupBy(*KEY).agg(
         F.avg("speed").alias("speed_mean"),
         F.coalesce(F.stddev_pop("speed"), F.lit(0.0)).alias("speed_std"),
         q.alias("q"),
         F.max("speed").alias("speed_max"),
-        F.coalesce(F.avg("accel"), F.lit(0.0)).alias("accel_mean"),
         F.avg(F.when(F.col("speed").isNotNull(), (F.col("speed") < 1.0).cast("double"))).alias("pause_share"),
         F.percentile_approx("secs", 0.5, 1000).alias("interval_p50"),
         F.coalesce(F.avg("altitude"), F.lit(0.0)).alias("altitude_mean"),
@@ -73,7 +66,6 @@ def activity_features(staged: DataFrame, acts: DataFrame) -> DataFrame:
         F.col("q")[1].alias("speed_p50"),
         F.col("q")[2].alias("speed_p90"),
         "speed_max",
-        "accel_mean",
         "pause_share",
         F.col("interval_p50").cast("double"),
         "altitude_mean",
