@@ -11,7 +11,8 @@ from trackflow.sources import track_files as tf
 from trackflow.sources.tables import load_raw_points
 from trackflow.streaming import ingest
 
-HEADER = "Geolife trajectory\nWGS 84\nAltitude is in Feet\nReserved 3\n0,2,255,My Track,0,0,2,8421504\n0\n"
+# A made-up six-line header in the usual shape of track exports.
+HEADER = "track export\nWGS 84\naltitude in feet\nreserved 3\n0,2,255,my track,0,0,2,8421504\n0\n"
 
 
 def _days(ts: dt.datetime) -> float:

@@ -53,14 +53,18 @@ def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 
 def create_if_missing(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:
-    """Create an empty table with a fixed schema unless one exists."""
+    """Create an empty table with a fixed schema unless one exists.
+
+    An empty append only creates the folder; nothing already at the path is
+    removed.
+    """
     if table_exists(spark, path):
         return
     empty = spark.createDataFrame([], schema)
     for c in partition_cols:
         if c not in empty.columns:
             empty = empty.withColumn(c, F.lit(None).cast("int"))
-    empty.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    append(empty, path, partition_cols)
 
 
 def append(df: DataFrame, path: str, partition_cols: list[str]) -> None:
