@@ -59,3 +59,23 @@ def test_ids_from_path(spark, path, user, activity):
     df = spark.createDataFrame([(path,)], "p string")
     r = df.select(user_from_path(F.col("p")), activity_from_path(F.col("p"))).first()
     assert (r[0], r[1]) == (user, activity)
+
+
+@pytest.mark.parametrize("accuracy", [4, 100, 10000])
+def test_exact_median_matches_brute_force(spark, accuracy):
+    import random
+    import statistics
+
+    from trackflow.operators.approx import exact_median
+
+    rng = random.Random(7)
+    rows = []
+    for g, n in (("a", 1), ("b", 2), ("c", 1001), ("d", 2000)):
+        rows += [(g, float(rng.randint(0, 50))) for _ in range(n)]
+    rows += [("c", None), ("e", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, "g", "v", accuracy).collect()}
+    want = {}
+    for g in "abcd":
+        want[g] = statistics.median([v for k, v in rows if k == g and v is not None])
+    assert got == want

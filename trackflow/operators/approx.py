@@ -71,3 +71,31 @@ def approx_user_speed_quantiles(staged: DataFrame) -> DataFrame:
         F.col("q")[0].alias("p50_kph"),
         F.col("q")[1].alias("p95_kph"),
     )
+
+
+def exact_median(df: DataFrame, group: str, value: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact median of value per group without gathering a group's values in one task.
+
+    A quantile sketch (rank error at most n / accuracy) brackets the middle
+    rank between two values lo and hi; only values inside [lo, hi], about
+    10 / accuracy of the group, are gathered, and the count of values below lo
+    places them. For an even count the median is the mean of the two middle
+    values. NULL values are ignored; a group with no value gets no row.
+    """
+    margin = 5.0 / accuracy
+    vals = df.select(F.col(group).alias("_g"), F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    bounds = vals.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
+    )
+    bounds = bounds.select("_g", "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    placed = vals.join(bounds, "_g").groupBy("_g", "_n", "_lo", "_hi").agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.array_sort(F.collect_list(F.when(F.col("_v").between(F.col("_lo"), F.col("_hi")), F.col("_v")))).alias("_mid"),
+    )
+    # 1-based ranks of the middle value(s), then their places inside _mid.
+    low_rank = F.floor((F.col("_n") + 1) / 2).cast("int")
+    high_rank = F.floor(F.col("_n") / 2 + 1).cast("int")
+    low = F.get(F.col("_mid"), low_rank - F.col("_below") - 1)
+    high = F.get(F.col("_mid"), high_rank - F.col("_below") - 1)
+    return placed.select(F.col("_g").alias(group), ((low + high) / 2.0).alias("median"))

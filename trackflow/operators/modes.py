@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.text import strip_text
+from trackflow.operators.approx import exact_median
 from trackflow.schemas import TRAVEL_MODES
 
 
@@ -117,16 +118,21 @@ def labelled_mode_distance(segs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def mode_speed_profile(acts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Count, mean, median and max average speed of labelled activities per mode."""
+    """Count, mean, median and max average speed of labelled activities per mode.
+
+    The median is exact but computed from a sketch-bracketed slice of each
+    mode's speeds, so a mode with very many activities is never gathered whole.
+    """
     labelled = label_activities(acts, spans).join(
         acts.select("user_id", "activity_id", "avg_speed_kph"), ["user_id", "activity_id"]
     ).where(F.col("avg_speed_kph").isNotNull())
-    return labelled.groupBy("mode").agg(
+    stats = labelled.groupBy("mode").agg(
         F.count(F.lit(1)).cast("bigint").alias("activities"),
         F.avg("avg_speed_kph").alias("mean_kph"),
-        F.median("avg_speed_kph").alias("median_kph"),
         F.max("avg_speed_kph").alias("max_kph"),
     )
+    medians = exact_median(labelled, "mode", "avg_speed_kph").withColumnRenamed("median", "median_kph")
+    return stats.join(medians, "mode").select("mode", "activities", "mean_kph", "median_kph", "max_kph")
 
 
 def suspicious_activities(acts: DataFrame, spans: DataFrame, max_run_kph: float = 20.0) -> DataFrame:

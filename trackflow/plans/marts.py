@@ -31,13 +31,13 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_activities(acts: DataFrame, path: str) -> None:
-    """Replace the stored activities; each user bucket is written as one file."""
-    storage.overwrite(storage.clustered_by_bucket(acts), path, BUCKETED)
+    """Replace the stored activities, partitioned by user bucket."""
+    storage.overwrite(storage.clustered_by_bucket(acts, "activity_sk"), path, BUCKETED)
 
 
 def store_users(user_table: DataFrame, path: str) -> None:
-    """Replace the stored users; each user bucket is written as one file."""
-    storage.overwrite(storage.clustered_by_bucket(user_table), path, BUCKETED)
+    """Replace the stored users, partitioned by user bucket."""
+    storage.overwrite(storage.clustered_by_bucket(user_table, "user_id"), path, BUCKETED)
 
 
 def build_marts(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:

@@ -29,13 +29,20 @@ def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, user_bucket(F.col("user_id"), buckets))
 
 
-def clustered_by_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Rows with their bucket, gathered so that each bucket is written by one task.
+WRITERS_PER_BUCKET = 16
 
-    Meant for per-user and per-activity tables, whose size is a small fraction
-    of the points; the raw point table is appended task by task instead.
+
+def clustered_by_bucket(df: DataFrame, salt: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Rows with their bucket, gathered into a few writer tasks per bucket.
+
+    Each bucket is spread over up to WRITERS_PER_BUCKET tasks by a hash of the
+    salt column, so a bucket holding a very active user is still written in
+    parallel while ordinary buckets become a handful of files. Meant for
+    per-user and per-activity tables; the raw point table is appended task by
+    task instead.
     """
-    return with_bucket(df, buckets).repartition(buckets, BUCKET_COLUMN)
+    spread = F.pmod(F.xxhash64(F.col(salt)), F.lit(WRITERS_PER_BUCKET))
+    return with_bucket(df, buckets).repartition(F.col(BUCKET_COLUMN), spread)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
