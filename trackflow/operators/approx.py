@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from trackflow.functions.geo import grid_cell
 from trackflow.operators.segments import segment_speeds
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ distinct counts: 2% keeps
+# 95% of estimates within 5% with a wide margin (2.5 standard deviations) while
+# each cell's sketch stays a quarter of the size a 1% target needs.
+DISTINCT_RSD = 0.02
 # Accuracy of the quantile sketch: rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
