@@ -90,5 +90,7 @@ def test_replayed_batch_adds_nothing(spark, folders):
      ("stream_rejected_lines", streams_sql.STREAM_REJECTED_LINES_SQL),
      ("stream_activity_rollup", streams_sql.STREAM_ACTIVITY_ROLLUP_SQL)],
 )
-def test_stream_jobs_match_sql(spark, sf001, name, sql):
-    assert_same(getattr(streams, name)(spark, sf001), duck(sf001), sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_jobs_match_sql(spark, data_root, folder, name, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_same(getattr(streams, name)(spark, data_dir), duck(data_dir), sql)
