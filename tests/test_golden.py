@@ -95,8 +95,10 @@ def test_users_retention_and_matrix_golden(raw):
     assert _close(users["001"].avg_distance_per_activity_km, 1.111951)
     assert _close(users["001"].lifetime_distance_km, 1.111951)
     assert _close(users["002"].avg_distance_per_activity_km, 2780.432981)
-    r = ret.retention(build_users(acts), acts)
+    r = ret.retention(acts)
     cells = {(x.cohort_month, x.month_number): x.active_users for x in r.collect()}
+    joined = {(x.cohort_month, x.month_number): x.active_users for x in ret.retention(acts, build_users(acts)).collect()}
+    assert joined == cells
     assert cells == {
         (dt.date(2008, 10, 1), 0): 2, (dt.date(2008, 10, 1), 1): 1, (dt.date(2008, 10, 1), 2): 1,
         (dt.date(2008, 11, 1), 0): 1, (dt.date(2008, 11, 1), 1): 1,

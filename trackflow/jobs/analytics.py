@@ -89,7 +89,7 @@ def engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_users(build_users(_activities(spark, data_dir)), k=10)
+    return reports.top_users(build_users(_stored_activities(spark, data_dir)), k=10)
 
 
 def activity_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackflow.config import configure
+from trackflow.config import configure, shared_dir
 from trackflow.operators import activities as act
 from trackflow.operators import cleaning, retention as ret, segments
 from trackflow.operators.users import users as build_users
@@ -131,12 +131,19 @@ def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    u, a = _users_and_activities(spark, data_dir)
-    return ret.retention(u, a)
+    """Monthly retention cohorts from one pass over the activities."""
+    return ret.retention(activities(spark, data_dir))
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ret.retention_matrix(retention(spark, data_dir))
+    """Retention pivoted by month offset.
+
+    The retention table (at most cohorts x months rows) is checkpointed in the
+    shared folder first, so discovering the offset columns and filling them
+    read it instead of recomputing it from raw points.
+    """
+    shared_dir(spark)
+    return ret.retention_matrix(retention(spark, data_dir).checkpoint())
 
 
 def retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ month; a user who lapses and returns counts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.time import month_index, month_start
@@ -33,17 +33,24 @@ def cohort_activity(user_table: DataFrame, acts: DataFrame) -> DataFrame:
     )
 
 
-def retention(user_table: DataFrame, acts: DataFrame) -> DataFrame:
+def retention(acts: DataFrame, user_table: DataFrame | None = None) -> DataFrame:
     """Distinct active users per (cohort_month, month_number); empty cells have no row.
 
     Activities are first reduced to distinct (user_id, activity_month) pairs,
-    partially aggregated in every task before the shuffle, so the join with the
-    user table and the final count see at most users x months rows.
+    partially aggregated in every task before the shuffle. A user's cohort is
+    the earliest of their months (the month of their first activity), taken by
+    a window over that user's months, which hold at most one row per month;
+    with a stored user table the cohort is joined from it instead. The final
+    count sees at most users x months rows.
     """
     active = acts.select(
         "user_id", month_start(F.col("activity_started_date")).alias("activity_month")
     ).distinct()
-    linked = active.join(_cohorts(user_table), "user_id")
+    if user_table is None:
+        first = F.min("activity_month").over(Window.partitionBy("user_id"))
+        linked = active.select("*", first.alias("cohort_month"))
+    else:
+        linked = active.join(_cohorts(user_table), "user_id")
     offset = (month_index(F.col("activity_month")) - month_index(F.col("cohort_month"))).alias(
         "month_number"
     )
@@ -81,12 +88,13 @@ def retention_matrix(ret: DataFrame, offsets: list[int] | None = None) -> DataFr
 def retention_rates(ret: DataFrame) -> DataFrame:
     """Share of each cohort active at each offset; 1 at offset 0.
 
-    The cohort size is joined from the offset-0 rows, one per cohort.
+    The cohort size is the offset-0 count, spread over the cohort's rows by a
+    window over the cohort (one row per month offset).
     """
-    sizes = ret.where(F.col("month_number") == 0).select(
-        "cohort_month", F.col("active_users").alias("cohort_size")
+    size = F.max(F.when(F.col("month_number") == 0, F.col("active_users"))).over(
+        Window.partitionBy("cohort_month")
     )
-    return ret.join(sizes, "cohort_month").select(
+    return ret.select("*", size.alias("cohort_size")).select(
         "cohort_month",
         "month_number",
         "active_users",

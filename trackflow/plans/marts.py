@@ -53,7 +53,7 @@ def build_marts(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     acts = read_activities(spark, acts_path)
     store_users(build_users(acts), users_path)
     user_table = read_users(spark, users_path)
-    storage.overwrite(build_retention(user_table, acts), mart_path(target, "retention"))
+    storage.overwrite(build_retention(acts, user_table), mart_path(target, "retention"))
     ret = spark.read.parquet(mart_path(target, "retention"))
     storage.overwrite(retention_matrix(ret), mart_path(target, "retention_matrix"))
     counts = [(name, spark.read.parquet(mart_path(target, name)).count()) for name in MART_TABLES]
