@@ -149,7 +149,7 @@ def mode_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modes.suspicious_activities(_activities(spark, data_dir), _spans(spark, data_dir))
+    return modes.suspicious_activities(_stored_activities(spark, data_dir), _spans(spark, data_dir))
 
 
 # Models and spatial grouping

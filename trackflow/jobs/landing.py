@@ -45,8 +45,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track files uploaded 30 days or more after their first point."""
-    files = _tracks(spark, data_dir)
-    return tf.late_arrivals(files, tf.parse_track_points(files))
+    return tf.late_arrivals(_tracks(spark, data_dir))
 
 
 def track_table(spark: SparkSession, data_dir: str) -> DataFrame:

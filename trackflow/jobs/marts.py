@@ -120,14 +120,11 @@ def users(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_users(activities(spark, data_dir))
 
 
-def _users_and_activities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    acts = activities(spark, data_dir)
-    return build_users(acts), acts
-
-
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    u, a = _users_and_activities(spark, data_dir)
-    return ret.cohort_activity(u, a)
+    """Each activity with its user's cohort month; activities are built once and reused."""
+    shared_dir(spark)
+    a = activities(spark, data_dir).checkpoint()
+    return ret.cohort_activity(build_users(a), a)
 
 
 def retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackflow.config import shared_dir
 from trackflow.functions.text import strip_text
 from trackflow.operators.approx import exact_median
 from trackflow.schemas import TRAVEL_MODES
@@ -126,6 +127,10 @@ def mode_speed_profile(acts: DataFrame, spans: DataFrame) -> DataFrame:
     labelled = label_activities(acts, spans).join(
         acts.select("user_id", "activity_id", "avg_speed_kph"), ["user_id", "activity_id"]
     ).where(F.col("avg_speed_kph").isNotNull())
+    # The labelled set feeds the statistics and both median passes; it is
+    # written once to the shared checkpoint folder instead of recomputed.
+    shared_dir(labelled.sparkSession)
+    labelled = labelled.checkpoint()
     stats = labelled.groupBy("mode").agg(
         F.count(F.lit(1)).cast("bigint").alias("activities"),
         F.avg("avg_speed_kph").alias("mean_kph"),

@@ -127,13 +127,14 @@ def _number(field: Column) -> Column:
     return F.when(field.rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(field.try_cast("double"))
 
 
-def body_lines(files: DataFrame) -> DataFrame:
+def body_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every body line of every file, with its parse outcome.
 
     Output: path, user_id, activity_id, line_no (1-based after the header),
     line (as read, without its line end), the parsed point columns and
     ``reason``, which is NULL for a point and otherwise the first of
-    'field_count', 'bad_number', 'bad_timestamp' that applies.
+    'field_count', 'bad_number', 'bad_timestamp' that applies. Columns named
+    in ``carry`` are passed through from the file row.
     """
     # Each line is stripped and split once, inside the generator, so the
     # fields are a generated column that later predicates reference instead
@@ -146,12 +147,14 @@ def body_lines(files: DataFrame) -> DataFrame:
         "path",
         "user_id",
         "activity_id",
+        *carry,
         F.posexplode(lines).alias("pos", "l"),
     ).where(F.col("pos") >= HEADER_LINES)
     parts = exploded.select(
         "path",
         "user_id",
         "activity_id",
+        *carry,
         (F.col("pos") - HEADER_LINES + 1).cast("bigint").alias("line_no"),
         F.col("l.line").alias("line"),
         F.col("l.f").alias("f"),
@@ -175,6 +178,7 @@ def body_lines(files: DataFrame) -> DataFrame:
         "line_no",
         "user_id",
         "activity_id",
+        *carry,
         "line",
         _number(f[0]).alias("latitude"),
         _number(f[1]).alias("longitude"),
@@ -216,24 +220,30 @@ def audit_track_files(files: DataFrame) -> DataFrame:
     the audit needs no explode and no shuffle of its own; header-only and short
     files report 0 body lines.
     """
-    lines = split_lines(F.col("content"))
-    body = F.slice(lines, HEADER_LINES + 1, F.greatest(F.size(lines) - HEADER_LINES, F.lit(0)))
-    bad = F.filter(body, lambda l: F.size(F.split(strip_text(l), ",")) != FIELDS_PER_LINE)
     out = files.select(
         "path",
-        F.size(body).cast("bigint").alias("body_lines"),
-        F.size(bad).cast("bigint").alias("bad_lines"),
+        F.size(_body(F.col("content"))).cast("bigint").alias("body_lines"),
+        _bad_line_count(F.col("content")).cast("bigint").alias("bad_lines"),
     )
     return out.select("*", (F.col("bad_lines") == 0).alias("is_valid"))
 
 
+def _body(content: Column) -> Column:
+    lines = split_lines(content)
+    return F.slice(lines, HEADER_LINES + 1, F.greatest(F.size(lines) - HEADER_LINES, F.lit(0)))
+
+
+def _bad_line_count(content: Column) -> Column:
+    """Body lines of a file text that do not have exactly seven fields."""
+    return F.size(F.filter(_body(content), lambda l: F.size(F.split(strip_text(l), ",")) != FIELDS_PER_LINE))
+
+
 def track_table(files: DataFrame) -> DataFrame:
     """Body lines of valid files as seven named text columns, plus the ids.
 
     Every field stays text; a file with any wrongly sized line is left out.
     """
-    valid = audit_track_files(files).where("is_valid").select("path")
-    lines = files.join(valid, "path", "left_semi").select(
+    lines = files.where(_bad_line_count(F.col("content")) == 0).select(
         "user_id",
         "activity_id",
         F.posexplode(split_lines(F.col("content"))).alias("pos", "line"),
@@ -279,26 +289,26 @@ def landing_inventory(track_files: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(files: DataFrame, points: DataFrame, threshold_days: int = 30) -> DataFrame:
+def late_arrivals(files: DataFrame, threshold_days: int = 30) -> DataFrame:
     """Track files whose first valid-year point precedes the upload by threshold_days or more.
 
-    ``files`` is the output of scan_track_files and ``points`` that of
-    parse_track_points over it.
+    ``files`` is the output of scan_track_files. The upload time rides along
+    with each parsed line, and lines of a file are produced in the task that
+    holds the file, so the per-file minimum is combined before its shuffle and
+    the files are read once.
     """
-    first = (
-        points.where(F.col("timestamp") >= min_year_bound())
-        .groupBy("path")
-        .agg(F.min("timestamp").alias("first_point"))
+    points = body_lines(files, carry=("uploaded_at",)).where(
+        F.col("reason").isNull() & (F.col("timestamp") >= min_year_bound())
+    )
+    first = points.groupBy("path", "user_id", "activity_id", "uploaded_at").agg(
+        F.min("timestamp").alias("first_point")
     )
     lag_days = (
         (F.unix_micros("uploaded_at") - F.unix_micros("first_point")) / F.lit(86_400_000_000.0)
     ).cast("bigint")
-    return (
-        files.select("path", "user_id", "activity_id", "uploaded_at")
-        .join(first, "path")
-        .select("path", "user_id", "activity_id", "first_point", "uploaded_at", lag_days.alias("lag_days"))
-        .where(F.col("lag_days") >= threshold_days)
-    )
+    return first.select(
+        "path", "user_id", "activity_id", "first_point", "uploaded_at", lag_days.alias("lag_days")
+    ).where(F.col("lag_days") >= threshold_days)
 
 
 __all__ = [
