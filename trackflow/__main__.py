@@ -19,6 +19,11 @@ from pyspark.sql import SparkSession
 
 from trackflow.config import configure
 from trackflow.jobs import analytics, landing, marts, stores, streams
+from trackflow.plans.ingest import ingest_track_files
+from trackflow.plans.marts import build_marts
+from trackflow.sources.tables import read_raw_points, read_track_files
+from trackflow.sources.track_files import read_track_folder
+from trackflow.streaming.ingest import start_track_stream
 
 JOB_MODULES = [marts, landing, analytics, stores, streams]
 
@@ -71,20 +76,11 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job!r}; see 'python -m trackflow jobs'")
         jobs[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
     elif args.command == "build-marts":
-        from trackflow.plans.marts import build_marts
-        from trackflow.sources.tables import read_raw_points
-
         build_marts(spark, read_raw_points(spark, args.raw), args.target).show()
     elif args.command == "ingest":
-        from trackflow.plans.ingest import ingest_track_files
-        from trackflow.sources.tables import read_track_files
-        from trackflow.sources.track_files import read_track_folder
-
         files = read_track_folder(spark, args.landing) if args.plain_files else read_track_files(spark, args.landing)
         ingest_track_files(spark, files, args.raw_table, args.quarantine)
     elif args.command == "stream":
-        from trackflow.streaming.ingest import start_track_stream
-
         query = start_track_stream(
             spark,
             args.landing,

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackflow.config import configure, shared_dir
-from trackflow.operators import approx, modes, quality, reports
+from trackflow.config import configure, new_run_dir, shared_dir
+from trackflow.operators import approx, clustering, modes, quality, reports, travel_mode
 from trackflow.operators.activities import activities as build_activities
 from trackflow.operators.cleaning import stage_points
 from trackflow.operators.segments import segment_distances as build_segments
@@ -156,14 +156,10 @@ def suspicious_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession) -> str:
-    from trackflow.config import new_run_dir
-
     return new_run_dir(spark, "travel-mode-model")
 
 
 def _mode_inputs(spark: SparkSession, data_dir: str):
-    from trackflow.operators import travel_mode
-
     staged = _staged(spark, data_dir)
     acts = _stored_activities(spark, data_dir)
     spans = _spans(spark, data_dir)
@@ -187,13 +183,9 @@ def predict_travel_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_point_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means regions (k = 8) of activity start points."""
-    from trackflow.operators.clustering import start_point_clusters as clusters
-
-    return clusters(_stored_activities(spark, data_dir), k=8, max_rounds=50)
+    return clustering.start_point_clusters(_stored_activities(spark, data_dir), k=8, max_rounds=50)
 
 
 def route_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes travelled more than once, grouped by the cells along their whole length."""
-    from trackflow.operators.clustering import route_shape_clusters as routes
-
-    return routes(_staged(spark, data_dir))
+    return clustering.route_shape_clusters(_staged(spark, data_dir))

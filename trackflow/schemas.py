@@ -83,7 +83,15 @@ USER_COLUMNS = [
     "lifetime_distance_km",
 ]
 
-REJECT_COLUMNS = ["path", "line_no", "line", "reason"]
+REJECTS = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+REJECT_COLUMNS = [f.name for f in REJECTS.fields]
 
 # The travel modes a label may name, as written in cleaned labels.
 TRAVEL_MODES = [

@@ -32,7 +32,7 @@ from trackflow.operators.cleaning import stage_points
 from trackflow.plans import storage
 from trackflow.plans.incremental import merge_activities
 from trackflow.plans.marts import read_activities
-from trackflow.schemas import ACTIVITY_COLUMNS, RAW_COLUMNS, REJECT_COLUMNS, TRACK_FILES
+from trackflow.schemas import ACTIVITY_COLUMNS, RAW_COLUMNS, RAW_POINTS, REJECT_COLUMNS, REJECTS, TRACK_FILES
 from trackflow.sources.track_files import (
     activity_from_path,
     body_lines,
@@ -166,14 +166,14 @@ def start_track_stream(
 def streamed_points(spark: SparkSession, sink: str) -> DataFrame:
     path = sink_paths(sink)["points"]
     if not storage.table_exists(spark, path):
-        return spark.createDataFrame([], "user_id string, activity_id string, latitude double, longitude double, altitude_ft double, timestamp timestamp")
+        return spark.createDataFrame([], RAW_POINTS)
     return storage.read_table(spark, path, RAW_COLUMNS)
 
 
 def streamed_rejects(spark: SparkSession, sink: str) -> DataFrame:
     path = sink_paths(sink)["quarantine"]
     if not storage.table_exists(spark, path):
-        return spark.createDataFrame([], "path string, line_no bigint, line string, reason string")
+        return spark.createDataFrame([], REJECTS)
     return storage.read_table(spark, path, REJECT_COLUMNS)
 
 
