@@ -128,3 +128,19 @@ def test_result_independent_of_partitioning(raw):
     base = sorted(map(tuple, act.activities(stage_points(raw)).collect()))
     shuffled = sorted(map(tuple, act.activities(stage_points(raw.repartition(7).orderBy(F.rand(3)))).collect()))
     assert base == shuffled
+
+
+def test_trip_splits_at_gaps(spark):
+    from trackflow.operators.trips import trip_splits
+
+    t0 = dt.datetime(2010, 5, 1, 8, 0, 0)
+    at = [0, 60, 60 + 1200, 60 + 1200 + 1201, 60 + 1200 + 1201, 60 + 1200 + 1201 + 30]
+    lats = [40.0, 40.01, 40.02, 41.0, 41.0, 41.01]
+    rows = [("u", "a", lat, 116.3, 0.0, t0 + dt.timedelta(seconds=s)) for lat, s in zip(lats, at)]
+    rows.append(("u", "b", 30.0, 116.3, 0.0, t0))
+    got = {(r.activity_id, r.trip_no): r for r in trip_splits(stage_points(spark.createDataFrame(rows, RAW_POINTS))).collect()}
+    assert sorted(got) == [("a", 1), ("a", 2), ("b", 1)]
+    first, second = got[("a", 1)], got[("a", 2)]
+    assert first.points == 3 and _close(first.distance_km, 0.02 * KM_PER_DEGREE) and first.duration_minutes == 21
+    assert second.points == 3 and _close(second.distance_km, 0.01 * KM_PER_DEGREE)
+    assert got[("b", 1)].distance_km is None and got[("b", 1)].points == 1

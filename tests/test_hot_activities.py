@@ -68,3 +68,9 @@ def test_route_signatures_equal(staged):
     from trackflow.operators.clustering import route_signatures
 
     _same(route_signatures(staged, limits=SPLIT), route_signatures(staged, limits=PLAIN))
+
+
+def test_trip_splits_equal(staged):
+    from trackflow.operators.trips import trip_splits
+
+    _same(trip_splits(staged, 5.0, SPLIT), trip_splits(staged, 5.0, PLAIN))

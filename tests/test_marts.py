@@ -31,6 +31,7 @@ CASES = [
     ("cohort_summary", marts_sql.COHORT_SUMMARY_SQL),
     ("dedupe_raw_points", marts_sql.DEDUPE_RAW_POINTS_SQL),
     ("reuploaded_activities", marts_sql.REUPLOADED_ACTIVITIES_SQL),
+    ("trip_splits", marts_sql.TRIP_SPLITS_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackflow.config import configure, shared_dir
 from trackflow.operators import activities as act
-from trackflow.operators import cleaning, retention as ret, segments
+from trackflow.operators import cleaning, retention as ret, segments, trips
 from trackflow.operators.users import users as build_users
 from trackflow.sources.tables import load_raw_points
 
@@ -149,3 +149,8 @@ def retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.cohort_summary(retention(spark, data_dir))
+
+
+def trip_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities split into trips at gaps of more than 20 minutes between points."""
+    return trips.trip_splits(_staged(spark, data_dir))

@@ -249,3 +249,22 @@ FROM per_row GROUP BY user_id, activity_id HAVING min(n) >= 2""".replace(
     "GROUP BY ALL_COLUMNS",
     'GROUP BY user_id, activity_id, latitude, longitude, altitude_ft, "timestamp"',
 )
+
+TRIP_SPLITS_SQL = _with(_STAGED_OK, _segments(False)) + """
+, flagged AS (
+  SELECT *, CASE WHEN prev_timestamp IS NOT NULL
+                  AND epoch_us(activity_timestamp) - epoch_us(prev_timestamp) > 1200000000 THEN 1 ELSE 0 END AS gap
+  FROM segments
+), numbered AS (
+  SELECT *, 1 + sum(gap) OVER (PARTITION BY user_id, activity_id
+                               ORDER BY activity_timestamp, latitude_deg, longitude_deg
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_no
+  FROM flagged
+)
+SELECT user_id, activity_id, CAST(trip_no AS INT) AS trip_no,
+       min(activity_timestamp) AS trip_started_timestamp, max(activity_timestamp) AS trip_ended_timestamp,
+       CAST(count(*) AS BIGINT) AS points,
+       sum(CASE WHEN gap = 0 THEN distance_from_prev_point_km END) AS distance_km,
+       CAST(floor((epoch_us(max(activity_timestamp)) - epoch_us(min(activity_timestamp))) / 60000000.0) AS BIGINT)
+         AS duration_minutes
+FROM numbered GROUP BY user_id, activity_id, trip_no"""
