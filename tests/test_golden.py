@@ -144,3 +144,19 @@ def test_trip_splits_at_gaps(spark):
     assert first.points == 3 and _close(first.distance_km, 0.02 * KM_PER_DEGREE) and first.duration_minutes == 21
     assert second.points == 3 and _close(second.distance_km, 0.01 * KM_PER_DEGREE)
     assert got[("b", 1)].distance_km is None and got[("b", 1)].points == 1
+
+
+def test_stays_need_time_in_one_cell(spark):
+    from trackflow.operators.trips import stays
+
+    t0 = dt.datetime(2010, 5, 1, 8, 0, 0)
+    # Made-up track: 25 minutes around one spot, a move, then 10 minutes at another.
+    spots = [(40.0001, 0), (40.0003, 600), (40.0002, 1500), (40.0101, 1560), (40.0102, 2160)]
+    rows = [("u", "a", lat, 116.3001, 0.0, t0 + dt.timedelta(seconds=s)) for lat, s in spots]
+    rows.append(rows[0])
+    got = stays(stage_points(spark.createDataFrame(rows, RAW_POINTS))).collect()
+    assert len(got) == 1
+    stay = got[0]
+    assert (stay.stay_no, stay.points, stay.minutes) == (1, 4, 25)
+    assert (stay.cell_lat, stay.cell_lon) == (20000, 58150)
+    assert abs(stay.latitude - (40.0001 * 2 + 40.0003 + 40.0002) / 4) < 1e-9

@@ -74,3 +74,9 @@ def test_trip_splits_equal(staged):
     from trackflow.operators.trips import trip_splits
 
     _same(trip_splits(staged, 5.0, SPLIT), trip_splits(staged, 5.0, PLAIN))
+
+
+def test_stays_equal(staged):
+    from trackflow.operators.trips import stays
+
+    _same(stays(staged, 2.0, 500, SPLIT), stays(staged, 2.0, 500, PLAIN))

@@ -32,6 +32,7 @@ CASES = [
     ("dedupe_raw_points", marts_sql.DEDUPE_RAW_POINTS_SQL),
     ("reuploaded_activities", marts_sql.REUPLOADED_ACTIVITIES_SQL),
     ("trip_splits", marts_sql.TRIP_SPLITS_SQL),
+    ("stays", marts_sql.STAYS_SQL),
 ]
 
 

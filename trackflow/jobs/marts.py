@@ -154,3 +154,8 @@ def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activities split into trips at gaps of more than 20 minutes between points."""
     return trips.trip_splits(_staged(spark, data_dir))
+
+
+def stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places where activities stay in one 0.002-degree cell for 20 minutes or more."""
+    return trips.stays(_staged(spark, data_dir))

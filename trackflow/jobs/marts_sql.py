@@ -268,3 +268,25 @@ SELECT user_id, activity_id, CAST(trip_no AS INT) AS trip_no,
        CAST(floor((epoch_us(max(activity_timestamp)) - epoch_us(min(activity_timestamp))) / 60000000.0) AS BIGINT)
          AS duration_minutes
 FROM numbered GROUP BY user_id, activity_id, trip_no"""
+
+STAYS_SQL = _with(_STAGED_OK, _segments(False)) + """
+, flagged AS (
+  SELECT *, CASE WHEN prev_latitude_deg IS NOT NULL
+                  AND (floor(latitude_deg * 500.0) <> floor(prev_latitude_deg * 500.0)
+                       OR floor(longitude_deg * 500.0) <> floor(prev_longitude_deg * 500.0)) THEN 1 ELSE 0 END AS brk
+  FROM segments
+), numbered AS (
+  SELECT *, 1 + sum(brk) OVER (PARTITION BY user_id, activity_id
+                               ORDER BY activity_timestamp, latitude_deg, longitude_deg
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_no
+  FROM flagged
+)
+SELECT user_id, activity_id, CAST(run_no AS INT) AS stay_no,
+       CAST(min(floor(latitude_deg * 500.0)) AS BIGINT) AS cell_lat,
+       CAST(min(floor(longitude_deg * 500.0)) AS BIGINT) AS cell_lon,
+       min(activity_timestamp) AS arrived_at, max(activity_timestamp) AS left_at,
+       CAST(floor((epoch_us(max(activity_timestamp)) - epoch_us(min(activity_timestamp))) / 60000000.0) AS BIGINT)
+         AS minutes,
+       CAST(count(*) AS BIGINT) AS points, avg(latitude_deg) AS latitude, avg(longitude_deg) AS longitude
+FROM numbered GROUP BY user_id, activity_id, run_no
+HAVING epoch_us(max(activity_timestamp)) - epoch_us(min(activity_timestamp)) >= 1200000000"""
