@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trackflow.config import configure, new_run_dir, shared_dir
+from trackflow.config import configure, shared_dir
 from trackflow.operators import approx, clustering, modes, quality, reports, travel_mode
 from trackflow.operators.activities import activities as build_activities
 from trackflow.operators.cleaning import stage_points
@@ -155,8 +158,15 @@ def suspicious_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models and spatial grouping
 
 
-def _model_path(spark: SparkSession) -> str:
-    return new_run_dir(spark, "travel-mode-model")
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the travel-mode classifier trained on a data folder is stored.
+
+    The location depends on the folder and the feature list, so a model built
+    from other features is never loaded.
+    """
+    source = os.path.abspath(data_dir) + "|" + ",".join(travel_mode.FEATURES)
+    digest = hashlib.md5(source.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/trackflow/travel-mode-model/{digest}"
 
 
 def _mode_inputs(spark: SparkSession, data_dir: str):
@@ -170,14 +180,20 @@ def _mode_inputs(spark: SparkSession, data_dir: str):
 def train_travel_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the travel-mode classifier, store it, and report held-out accuracy."""
     tm, acts, spans, features = _mode_inputs(spark, data_dir)
-    return tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), _model_path(spark))
+    path = _model_path(spark, data_dir)
+    return tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), path).checkpoint()
 
 
 def predict_travel_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and store the classifier, then predict the mode of every unlabelled activity."""
+    """Predict the mode of every unlabelled activity with the stored classifier.
+
+    The classifier stored by train_travel_mode_model for this data folder is
+    used; when there is none yet, it is trained and stored first.
+    """
     tm, acts, spans, features = _mode_inputs(spark, data_dir)
-    path = _model_path(spark)
-    tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), path)
+    path = _model_path(spark, data_dir)
+    if not tm.model_exists(spark, path):
+        tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), path).collect()
     return tm.predict_travel_mode(path, tm.unlabelled_activities(features, acts, spans))
 
 

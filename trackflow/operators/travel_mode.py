@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions.time import elapsed_seconds
@@ -102,7 +103,7 @@ def _pipeline(seed: int) -> Pipeline:
     indexer = StringIndexer(inputCol="mode", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=200, maxDepth=8, seed=seed, minInstancesPerNode=1
+        labelCol="label", featuresCol="features", numTrees=100, maxDepth=8, seed=seed
     )
     return Pipeline(stages=[indexer, assembler, forest])
 
@@ -132,6 +133,15 @@ def train_travel_mode_model(examples: DataFrame, model_path: str, seed: int = 17
     )
 
 
+def model_exists(spark: SparkSession, model_path: str) -> bool:
+    """True when a trained pipeline is stored at model_path."""
+    try:
+        spark.read.text(f"{model_path}/metadata").limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def predict_modes(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Add predicted_mode to feature rows using a trained pipeline."""
     labels = model.stages[0].labels
