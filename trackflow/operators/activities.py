@@ -20,6 +20,7 @@ from trackflow.operators.ordering import (
     SkewLimits,
     hot_positions,
     lag_previous,
+    motion,
     point_ordering,
     rollup_positions,
     split_hot,
@@ -41,7 +42,8 @@ def _rollup(staged: DataFrame, compat: bool = False, limits: SkewLimits = DEFAUL
     per-activity window. Activities with a very large number of points are
     rolled up from their distinct rows in time chunks instead.
     """
-    keys, order = point_ordering(compat)
+    staged = motion(staged)
+    keys, order = point_ordering(compat, staged.columns)
     ordinary, heavy = split_hot(staged, keys, limits.hot_points)
     if compat:
         ordinary = ordinary.repartition("activity_id")
@@ -161,8 +163,9 @@ def distance_leak_report(staged: DataFrame, limits: SkewLimits = DEFAULT_LIMITS)
     all reuse that partitioning, so no join is needed. Activity ids with a very
     large number of points are rolled up from distinct rows in time chunks.
     """
-    shared_keys, shared_order = point_ordering(compat=True)
-    own_keys, own_order = point_ordering(compat=False)
+    staged = motion(staged)
+    shared_keys, shared_order = point_ordering(True, staged.columns)
+    own_keys, own_order = point_ordering(False, staged.columns)
     ordinary, heavy = split_hot(staged, shared_keys, limits.hot_points)
     pts = ordinary.repartition("activity_id")
     own, shared = activity_window(), shared_id_window()

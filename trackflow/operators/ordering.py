@@ -49,18 +49,30 @@ class SkewLimits:
 DEFAULT_LIMITS = SkewLimits()
 
 
-def point_ordering(compat: bool = False) -> tuple[list[str], list[str]]:
+# The columns that describe movement; jobs whose output has no altitude keep
+# only these, so altitude is neither read nor shuffled.
+MOTION_COLUMNS = ["user_id", "activity_id", "latitude_deg", "longitude_deg", "activity_timestamp"]
+
+
+def motion(staged: DataFrame) -> DataFrame:
+    """Staged points without altitude."""
+    return staged.select(*MOTION_COLUMNS)
+
+
+def point_ordering(compat: bool = False, columns: list[str] | tuple[str, ...] = ()) -> tuple[list[str], list[str]]:
     """Partition key and order of points.
 
     Points of an activity (user_id, activity_id) are ordered by time, then
-    latitude, then longitude; altitude breaks the remaining ties, so even rows
-    that differ only in altitude always come out in the same order. ``compat``
-    orders all points sharing an activity_id together, by time, then user_id,
-    as the published model does.
+    latitude, then longitude. When the rows carry altitude, it breaks the
+    remaining ties, so rows differing only in altitude always come out in the
+    same order; without it, tied rows are identical. ``compat`` orders all
+    points sharing an activity_id together, by time, then user_id, as the
+    published model does.
     """
+    tail = ["altitude"] if "altitude" in columns else []
     if compat:
-        return ["activity_id"], ["activity_timestamp", "user_id", "latitude_deg", "longitude_deg", "altitude"]
-    return ["user_id", "activity_id"], ["activity_timestamp", "latitude_deg", "longitude_deg", "altitude"]
+        return ["activity_id"], ["activity_timestamp", "user_id", "latitude_deg", "longitude_deg", *tail]
+    return ["user_id", "activity_id"], ["activity_timestamp", "latitude_deg", "longitude_deg", *tail]
 
 
 def hot_keys(points: DataFrame, keys: list[str], hot_points: int) -> DataFrame:
@@ -184,7 +196,7 @@ def with_distance(df: DataFrame) -> DataFrame:
 
 def previous_points(points: DataFrame, compat: bool = False, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Every point with its predecessor's coordinates and time and the distance to it."""
-    keys, order = point_ordering(compat)
+    keys, order = point_ordering(compat, points.columns)
     ordinary, heavy = split_hot(points, keys, limits.hot_points)
     out = lag_previous(ordinary, keys, order)
     if heavy is not None:

@@ -1,8 +1,8 @@
 """Consecutive-point segments: previous point, great-circle distance, speed.
 
-Points of an activity are ordered by time, then latitude, then longitude (and
-altitude for rows equal in all three), so timestamp ties resolve the same way
-on every run. The window is partitioned by
+Points of an activity are ordered by time, then latitude, then longitude, so
+timestamp ties resolve the same way on every run (rows that still tie have
+the same position; altitude breaks such ties where it is part of the output). The window is partitioned by
 the activity key, which is also the grouping key of the activity roll-up:
 Spark shuffles the points once and reuses that partitioning downstream.
 """
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.time import elapsed_seconds
-from trackflow.operators.ordering import DEFAULT_LIMITS, SkewLimits, previous_points
+from trackflow.operators.ordering import DEFAULT_LIMITS, SkewLimits, motion, previous_points
 from trackflow.schemas import SEGMENT_COLUMNS
 
-POINT_ORDER = ["activity_timestamp", "latitude_deg", "longitude_deg", "altitude"]
+POINT_ORDER = ["activity_timestamp", "latitude_deg", "longitude_deg"]
 DEFAULT_MAX_KPH = 1000.0
 
 
@@ -32,7 +32,7 @@ def shared_id_window() -> Window:
     another user's point count as distance.
     """
     return Window.partitionBy("activity_id").orderBy(
-        "activity_timestamp", "user_id", "latitude_deg", "longitude_deg", "altitude"
+        "activity_timestamp", "user_id", "latitude_deg", "longitude_deg"
     )
 
 
@@ -50,7 +50,7 @@ def with_previous_point(staged: DataFrame, compat: bool = False, limits: SkewLim
 
 def previous_point(staged: DataFrame) -> DataFrame:
     """Each staged point with the coordinates of the point before it in its activity."""
-    return with_previous_point(staged).select(
+    return with_previous_point(motion(staged)).select(
         "user_id",
         "activity_id",
         "activity_timestamp",
@@ -67,7 +67,7 @@ def segment_distances(staged: DataFrame, compat: bool = False, limits: SkewLimit
     NULL on an activity's first point. ``compat`` takes the previous point among
     all users sharing the activity_id, as the published model does.
     """
-    return with_previous_point(staged, compat, limits).select(*SEGMENT_COLUMNS)
+    return with_previous_point(motion(staged), compat, limits).select(*SEGMENT_COLUMNS)
 
 
 def segment_speeds(staged: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def segment_speeds(staged: DataFrame) -> DataFrame:
 
     speed_kph is NULL when the distance is NULL or no time passed.
     """
-    seg = with_previous_point(staged)
+    seg = with_previous_point(motion(staged))
     seconds = (F.unix_seconds("activity_timestamp") - F.unix_seconds("prev_timestamp")).cast("bigint")
     return seg.select(
         "user_id",

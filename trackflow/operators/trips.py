@@ -23,6 +23,7 @@ from trackflow.operators.ordering import (
     SkewLimits,
     hot_positions,
     lag_previous,
+    motion,
     point_ordering,
     split_hot,
     with_distance,
@@ -110,7 +111,8 @@ def _hot_runs(points: DataFrame, keys: list[str], order: list[str], rule: Rule,
 
 def numbered_runs(staged: DataFrame, rule: Rule, limits: SkewLimits = DEFAULT_LIMITS) -> DataFrame:
     """Points (distinct rows with repeat count n) with their run number and in-run distance d."""
-    keys, order = point_ordering()
+    staged = motion(staged)
+    keys, order = point_ordering(False, staged.columns)
     ordinary, heavy = split_hot(staged, keys, limits.hot_points)
     rows = _ordinary_runs(ordinary, keys, order, rule)
     if heavy is not None:
