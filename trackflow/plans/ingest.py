@@ -18,7 +18,8 @@ def ensure_raw_table(spark: SparkSession, raw_table: str) -> None:
 
 
 def read_raw_table(spark: SparkSession, raw_table: str) -> DataFrame:
-    return storage.read_table(spark, raw_table, RAW_COLUMNS)
+    """The raw point table as stored, empty or not."""
+    return storage.read_table(spark, raw_table, RAW_COLUMNS, storage.bucketed_schema(RAW_POINTS))
 
 
 def seed_raw_table(raw: DataFrame, raw_table: str) -> None:
@@ -83,7 +84,8 @@ def upsert_reuploaded_tracks(
     arriving = storage.with_bucket(points_of(lines))
     buckets = [r[0] for r in arriving.select(storage.BUCKET_COLUMN).distinct().collect()]
     keys = arriving.select("user_id", "activity_id").distinct()
-    current = spark.read.parquet(raw_table).where(F.col(storage.BUCKET_COLUMN).isin(buckets))
+    current = spark.read.schema(storage.bucketed_schema(RAW_POINTS)).parquet(raw_table)
+    current = current.where(F.col(storage.BUCKET_COLUMN).isin(buckets))
     kept = current.join(keys, ["user_id", "activity_id"], "left_anti")
     merged = storage.materialise(kept.select(*RAW_COLUMNS, storage.BUCKET_COLUMN).unionByName(arriving))
     if buckets:

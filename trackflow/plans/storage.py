@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackflow.config import shared_dir
 
@@ -54,9 +55,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The stored rows of a table, in the given column order."""
-    return spark.read.parquet(path).select(*columns)
+def read_table(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
+    """The stored rows of a table, in the given column order.
+
+    With a schema the table is read as declared, which also works for a table
+    that holds no rows yet.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path).select(*columns)
+
+
+def bucketed_schema(schema: T.StructType) -> T.StructType:
+    """A table schema plus its user_bucket partition column."""
+    return T.StructType([*schema.fields, T.StructField(BUCKET_COLUMN, T.IntegerType())])
 
 
 def create_if_missing(spark: SparkSession, path: str, schema, partition_cols: list[str]) -> None:
