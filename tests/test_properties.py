@@ -64,3 +64,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again == base
+
+
+def test_rebuild_from_empty_raw_table(spark, tmp_path):
+    from trackflow.schemas import RAW_POINTS
+
+    empty = spark.createDataFrame([], RAW_POINTS)
+    counts = {r.table_name: r.row_count for r in build_marts(spark, empty, str(tmp_path / "m")).collect()}
+    assert counts == {"activities": 0, "users": 0, "retention": 0, "retention_matrix": 0}

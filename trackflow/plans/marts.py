@@ -13,7 +13,7 @@ from trackflow.operators.retention import retention_matrix
 from trackflow.operators.users import users as build_users
 from trackflow.plans import storage
 from trackflow.plans.ingest import ingest_track_files
-from trackflow.schemas import ACTIVITY_COLUMNS, USER_COLUMNS
+from trackflow.schemas import ACTIVITIES, ACTIVITY_COLUMNS, RETENTION, USER_COLUMNS, USERS
 
 MART_TABLES = ["activities", "users", "retention", "retention_matrix"]
 BUCKETED = [storage.BUCKET_COLUMN]
@@ -24,11 +24,13 @@ def mart_path(target: str, name: str) -> str:
 
 
 def read_activities(spark: SparkSession, path: str) -> DataFrame:
-    return storage.read_table(spark, path, ACTIVITY_COLUMNS)
+    """Stored activities by their declared schema, empty or not."""
+    return storage.read_table(spark, path, ACTIVITY_COLUMNS, storage.bucketed_schema(ACTIVITIES))
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:
-    return storage.read_table(spark, path, USER_COLUMNS)
+    """Stored users by their declared schema, empty or not."""
+    return storage.read_table(spark, path, USER_COLUMNS, storage.bucketed_schema(USERS))
 
 
 def store_activities(acts: DataFrame, path: str) -> None:
@@ -55,9 +57,16 @@ def build_marts(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     store_users(build_users(acts), users_path)
     user_table = read_users(spark, users_path)
     storage.overwrite(build_retention(acts, user_table), mart_path(target, "retention"))
-    ret = spark.read.parquet(mart_path(target, "retention"))
-    storage.overwrite(retention_matrix(ret), mart_path(target, "retention_matrix"))
-    counts = [(name, spark.read.parquet(mart_path(target, name)).count()) for name in MART_TABLES]
+    ret = spark.read.schema(RETENTION).parquet(mart_path(target, "retention"))
+    matrix = retention_matrix(ret)
+    storage.overwrite(matrix, mart_path(target, "retention_matrix"))
+    stored = {
+        "activities": read_activities(spark, acts_path),
+        "users": read_users(spark, users_path),
+        "retention": ret,
+        "retention_matrix": spark.read.schema(matrix.schema).parquet(mart_path(target, "retention_matrix")),
+    }
+    counts = [(name, stored[name].count()) for name in MART_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

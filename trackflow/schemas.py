@@ -52,36 +52,50 @@ SEGMENT_COLUMNS = [
     "longitude_deg",
 ]
 
-ACTIVITY_COLUMNS = [
-    "activity_sk",
-    "activity_id",
-    "user_id",
-    "activity_started_timestamp",
-    "activity_ended_timestamp",
-    "activity_started_date",
-    "activity_ended_date",
-    "total_distance_km",
-    "duration_minutes",
-    "total_gps_points",
-    "avg_speed_kph",
-    "latitude_start",
-    "longitude_start",
-    "latitude_end",
-    "longitude_end",
-    "coord_start",
-    "coord_end",
-]
+ACTIVITIES = T.StructType(
+    [
+        T.StructField("activity_sk", T.StringType()),
+        T.StructField("activity_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("activity_started_timestamp", T.TimestampType()),
+        T.StructField("activity_ended_timestamp", T.TimestampType()),
+        T.StructField("activity_started_date", T.DateType()),
+        T.StructField("activity_ended_date", T.DateType()),
+        T.StructField("total_distance_km", T.DoubleType()),
+        T.StructField("duration_minutes", T.LongType()),
+        T.StructField("total_gps_points", T.LongType()),
+        T.StructField("avg_speed_kph", T.DoubleType()),
+        T.StructField("latitude_start", T.DoubleType()),
+        T.StructField("longitude_start", T.DoubleType()),
+        T.StructField("latitude_end", T.DoubleType()),
+        T.StructField("longitude_end", T.DoubleType()),
+        T.StructField("coord_start", T.StringType()),
+        T.StructField("coord_end", T.StringType()),
+    ]
+)
+ACTIVITY_COLUMNS = [f.name for f in ACTIVITIES.fields]
 
-USER_COLUMNS = [
-    "user_id",
-    "first_activity_timestamp",
-    "last_activity_timestamp",
-    "first_activity_date",
-    "last_activity_date",
-    "total_activity_count",
-    "avg_distance_per_activity_km",
-    "lifetime_distance_km",
-]
+USERS = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("first_activity_timestamp", T.TimestampType()),
+        T.StructField("last_activity_timestamp", T.TimestampType()),
+        T.StructField("first_activity_date", T.DateType()),
+        T.StructField("last_activity_date", T.DateType()),
+        T.StructField("total_activity_count", T.LongType()),
+        T.StructField("avg_distance_per_activity_km", T.DoubleType()),
+        T.StructField("lifetime_distance_km", T.DoubleType()),
+    ]
+)
+USER_COLUMNS = [f.name for f in USERS.fields]
+
+RETENTION = T.StructType(
+    [
+        T.StructField("cohort_month", T.DateType()),
+        T.StructField("month_number", T.LongType()),
+        T.StructField("active_users", T.LongType()),
+    ]
+)
 
 REJECTS = T.StructType(
     [
