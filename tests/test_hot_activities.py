@@ -25,7 +25,9 @@ def _same(a, b):
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def staged(request, spark, data_root):
-    return stage_points(load_raw_points(spark, os.path.join(data_root, request.param))).cache()
+    df = stage_points(load_raw_points(spark, os.path.join(data_root, request.param))).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.mark.parametrize("compat", [False, True])

@@ -20,7 +20,9 @@ def raw(spark):
 
 @pytest.fixture(scope="module")
 def acts(raw):
-    return activities(stage_points(raw)).cache()
+    df = activities(stage_points(raw)).cache()
+    yield df
+    df.unpersist()
 
 
 def test_not_null_finds_missing_user(acts):
