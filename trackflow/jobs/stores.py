@@ -25,26 +25,30 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_plans.build_marts(spark, load_raw_points(spark, data_dir), target)
 
 
-def _stored_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, str, str]:
+def _stored_marts(
+    spark: SparkSession, data_dir: str, with_users: bool
+) -> tuple[DataFrame, DataFrame, str, str]:
+    """Store the marts built from raw_points, and parse the landing files' points."""
     configure(spark)
     run = new_run_dir(spark, "merge")
     raw = load_raw_points(spark, data_dir)
     acts_path, users_path = f"{run}/activities", f"{run}/users"
     mart_plans.store_activities(build_activities(stage_points(raw)), acts_path)
-    mart_plans.store_users(build_users(mart_plans.read_activities(spark, acts_path)), users_path)
+    if with_users:
+        mart_plans.store_users(build_users(mart_plans.read_activities(spark, acts_path)), users_path)
     new_points = points_of(parse_landing(load_track_files(spark, data_dir)))
     return raw, new_points, acts_path, users_path
 
 
 def incremental_activities_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored activities brought up to date with the landing files' points."""
-    raw, new_points, acts_path, _ = _stored_marts(spark, data_dir)
+    raw, new_points, acts_path, _ = _stored_marts(spark, data_dir, with_users=False)
     return incremental.incremental_activities_merge(spark, raw, new_points, acts_path)
 
 
 def incremental_users_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored users brought up to date with the landing files' points."""
-    raw, new_points, acts_path, users_path = _stored_marts(spark, data_dir)
+    raw, new_points, acts_path, users_path = _stored_marts(spark, data_dir, with_users=True)
     return incremental.incremental_users_merge(spark, raw, new_points, acts_path, users_path)
 
 
