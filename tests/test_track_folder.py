@@ -79,3 +79,20 @@ def test_stream_over_plain_files(spark, sf0001):
     q.awaitTermination()
     back = ingest.streamed_points(spark, f"{run}/sink").collect()
     assert sorted(map(tuple, back)) == sorted(map(tuple, rows))
+
+
+def test_line_mode_reader_matches_whole_file_parse_even_when_files_split(spark, sf0001):
+    rows = _sample(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="trackflow-plt-")
+    _render(root, rows, "\n")
+    whole = tf.parse_track_points(tf.scan_track_files(tf.read_track_folder(spark, root)))
+    want = sorted(map(tuple, whole.drop("line_no").collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = tf.read_track_points_by_line(spark, root)
+        assert lines.rdd.getNumPartitions() > 3
+        got = sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == want

@@ -68,6 +68,33 @@ def read_track_folder_stream(spark: SparkSession, root: str, max_files_per_trigg
     return _folder_rows(reader.text(root, wholetext=True), root)
 
 
+def read_track_points_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Points of .plt files under root, read line by line for files too big to hold whole.
+
+    Lines are read with splittable text input, so one file can span many
+    tasks. Without positions, headers are dropped by shape: a line that is not
+    a valid point is skipped, and a header line that happens to look like a
+    point is kept. Lines carry no line number. Output: path, user_id,
+    activity_id and the raw point columns.
+    """
+    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.plt")
+    files = lines.select(
+        relative_path(F.col("_metadata").getField("file_path"), root).alias("path"),
+        F.col("value").alias("line"),
+    ).where(is_track_path(F.col("path")))
+    return _parse_lines(
+        files.select(
+            "path",
+            user_from_path(F.col("path")).alias("user_id"),
+            activity_from_path(F.col("path")).alias("activity_id"),
+            "line",
+            F.split(strip_text(F.col("line")), ",").alias("f"),
+        )
+    ).where(F.col("reason").isNull()).select(
+        "path", "user_id", "activity_id", "latitude", "longitude", "altitude_ft", "timestamp"
+    )
+
+
 def export_track_table(table: DataFrame, path: str) -> None:
     """Write the track table as CSV files with a header line."""
     table.write.mode("overwrite").option("header", True).csv(path)
@@ -159,6 +186,11 @@ def body_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         F.col("l.line").alias("line"),
         F.col("l.f").alias("f"),
     )
+    return _parse_lines(parts, ("path", "line_no", "user_id", "activity_id", *carry))
+
+
+def _parse_lines(parts: DataFrame, keep: tuple[str, ...] = ("path", "user_id", "activity_id")) -> DataFrame:
+    """Parse rows holding ``line`` and its split fields ``f`` into point columns and a reason."""
     f = [F.get(F.col("f"), i) for i in range(FIELDS_PER_LINE)]
     stamp_text = F.concat(f[5], F.lit(" "), f[6])
     stamp = F.try_to_timestamp(stamp_text, F.lit("yyyy-MM-dd HH:mm:ss"))
@@ -174,11 +206,7 @@ def body_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         .when(~good_stamp, F.lit("bad_timestamp"))
     )
     return parts.select(
-        "path",
-        "line_no",
-        "user_id",
-        "activity_id",
-        *carry,
+        *keep,
         "line",
         _number(f[0]).alias("latitude"),
         _number(f[1]).alias("longitude"),
