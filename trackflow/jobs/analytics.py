@@ -144,7 +144,16 @@ def clean_mode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_mode_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modes.labelled_mode_distance(build_segments(_staged(spark, data_dir)), _spans(spark, data_dir))
+    """Distance, segments and users per labelled mode.
+
+    Only users with label spans can contribute, so their points are selected
+    before the segment window (a semi join with at most one row per user);
+    the other users' points are never shuffled.
+    """
+    spans = _spans(spark, data_dir)
+    labelled_users = spans.select("user_id").distinct()
+    staged = _staged(spark, data_dir).join(labelled_users, "user_id", "left_semi")
+    return modes.labelled_mode_distance(build_segments(staged), spans)
 
 
 def mode_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
