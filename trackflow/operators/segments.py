@@ -1,10 +1,11 @@
 """Consecutive-point segments: previous point, great-circle distance, speed.
 
 Points of an activity are ordered by time, then latitude, then longitude, so
-timestamp ties resolve the same way on every run (rows that still tie have
-the same position; altitude breaks such ties where it is part of the output). The window is partitioned by
-the activity key, which is also the grouping key of the activity roll-up:
-Spark shuffles the points once and reuses that partitioning downstream.
+timestamp ties resolve the same way on every run; rows that still tie share
+their position, and altitude orders them where it is part of the output. The
+window is partitioned by the activity key, which is also the grouping key of
+the activity roll-up: Spark shuffles the points once and reuses that
+partitioning downstream.
 """
 
 from __future__ import annotations
