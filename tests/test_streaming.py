@@ -94,3 +94,21 @@ def test_replayed_batch_adds_nothing(spark, folders):
 def test_stream_jobs_match_sql(spark, data_root, folder, name, sql):
     data_dir = os.path.join(data_root, folder)
     assert_same(getattr(streams, name)(spark, data_dir), duck(data_dir), sql)
+
+
+def test_rollup_combines_one_activity_across_files_and_batches(spark, folders):
+    landing, run = folders
+    first = "30.0,116.3,0,10,0,2012-04-02,10:00:00\n30.01,116.3,0,10,0,2012-04-02,10:05:00\n"
+    later = "30.03,116.3,0,10,0,2012-04-02,10:20:00\n"
+    _write(spark, landing, "n1", [_notice("Data/005/Trajectory/trip.plt", 1, first)])
+    _run(spark, landing, run)
+    _write(spark, landing, "n2", [_notice("Data/005/Extra/trip.plt", 1, later)])
+    _run(spark, landing, run)
+    rolled = ingest.streamed_activities(spark, f"{run}/sink").collect()
+    assert len(rolled) == 1
+    row = rolled[0]
+    assert (row.user_id, row.activity_id, row.total_gps_points, row.duration_minutes) == ("005", "trip", 3, 20)
+    pts = ingest.streamed_points(spark, f"{run}/sink")
+    assert sorted(map(tuple, ingest.streamed_activities(spark, f"{run}/sink").collect())) == sorted(
+        map(tuple, activities(stage_points(pts)).collect())
+    )
