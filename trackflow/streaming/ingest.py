@@ -16,7 +16,9 @@ reads them and, for every micro-batch:
 Every write replaces the partitions of its own batch id (dynamic partition
 overwrite), so a batch replayed after a failure rewrites what it wrote before
 instead of adding it again, and the checkpoint makes a restart resume after the
-last committed batch: no file is lost or loaded twice.
+last committed batch: no file is lost or loaded twice. A batch's points are
+gathered per user bucket (over a few writers each) before writing, which keeps
+the number of files per batch small.
 """
 
 from __future__ import annotations
@@ -97,7 +99,9 @@ def load_batch(spark: SparkSession, notices: DataFrame, batch_id: int, sink: str
 
     points = storage.require_not_null(lines.where(F.col("reason").isNull()).select(*RAW_COLUMNS), ["user_id", "activity_id", "latitude", "longitude", "timestamp"])
     storage.rewrite_partitions(
-        storage.with_bucket(points).select("*", tag), paths["points"], [storage.BUCKET_COLUMN, BATCH]
+        storage.clustered_by_bucket(points, "activity_id").select("*", tag),
+        paths["points"],
+        [storage.BUCKET_COLUMN, BATCH],
     )
     rejects = lines.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS, tag)
     storage.rewrite_partitions(rejects, paths["quarantine"], [BATCH])
