@@ -82,3 +82,14 @@ def test_stays_equal(staged):
     from trackflow.operators.trips import stays
 
     _same(stays(staged, 2.0, 500, SPLIT), stays(staged, 2.0, 500, PLAIN))
+
+
+def test_sampled_detection_finds_hot_keys(spark):
+    from trackflow.operators.ordering import hot_keys
+
+    # Made-up points: one activity with 20,000 rows among 2,000 single-point ones.
+    rows = [("u", "hot", 40.0, 116.3, 0.0, dt.datetime(2010, 1, 1))] * 20000
+    rows += [(f"v{i}", "x", 40.0, 116.3, 0.0, dt.datetime(2010, 1, 1)) for i in range(2000)]
+    staged = stage_points(spark.createDataFrame(rows, RAW_POINTS))
+    found = [tuple(r) for r in hot_keys(staged, ["user_id", "activity_id"], 10_000).collect()]
+    assert found == [("u", "hot")]

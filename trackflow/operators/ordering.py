@@ -6,9 +6,9 @@ ordinary tracks and costs one shuffle, but a single activity, or a block of
 identical copies of one row, could hold a large share of all points. So the
 points are split first:
 
-* A per-key point count (partially aggregated in every task) finds the hot
-  keys: those with more than ``hot_points`` points. There are at most
-  total points / hot_points of them, so the list is small; it is collected,
+* A per-key point count on a small sample (see hot_keys) finds the hot
+  keys: those with more than ``hot_points`` points. There are at most about
+  2 x total points / hot_points of them, so the list is small; it is collected,
   and when it is empty, as for ordinary data, the plan is the plain
   single-shuffle window with no split at all. Otherwise the list is
   broadcast to both sides of the split.
@@ -75,12 +75,31 @@ def point_ordering(compat: bool = False, columns: list[str] | tuple[str, ...] =
     return ["user_id", "activity_id"], ["activity_timestamp", "latitude_deg", "longitude_deg", *tail]
 
 
+# Expected sampled points of a key exactly at the hot threshold. A key is
+# flagged at half of that; a hot key escapes with probability below 1e-14, and
+# a key flagged without being hot only takes the chunked path, which gives the
+# same result.
+HOT_SAMPLE_POINTS = 200
+HOT_SAMPLE_SEED = 17
+
+
 def hot_keys(points: DataFrame, keys: list[str], hot_points: int) -> DataFrame:
-    """Keys holding more than hot_points points; at most count / hot_points rows."""
+    """Keys holding more than hot_points points; at most 2 x count / hot_points rows.
+
+    Keys are counted on a Bernoulli sample sized so a hot key contributes about
+    HOT_SAMPLE_POINTS rows, so the count shuffle stays tiny however many
+    activities there are; when that sample would be everything, keys are
+    counted exactly.
+    """
+    fraction = HOT_SAMPLE_POINTS / hot_points
+    if fraction >= 1.0:
+        sample, threshold = points, float(hot_points)
+    else:
+        sample, threshold = points.sample(fraction, HOT_SAMPLE_SEED), HOT_SAMPLE_POINTS / 2.0
     return (
-        points.groupBy(*keys)
+        sample.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_points"))
-        .where(F.col("_points") > hot_points)
+        .where(F.col("_points") > threshold)
         .select(*keys)
     )
 
