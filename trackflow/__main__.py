@@ -40,6 +40,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="trackflow", description="GPS trajectory analytics on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("jobs", help="list the jobs that run accepts")

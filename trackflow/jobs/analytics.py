@@ -88,35 +88,43 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers: distinct users, activities, mean km and mean minutes."""
     return reports.engagement_summary(_activities(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 users with the longest lifetime distance, with their rank by activity count."""
     return reports.top_users(build_users(_stored_activities(spark, data_dir)), k=10)
 
 
 def activity_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities and distinct users per 0.1-degree cell of activity start points."""
     return reports.activity_density(_activities(spark, data_dir))
 
 
 def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar month: active users, new users, activities and distance."""
     acts = _stored_activities(spark, data_dir)
     return reports.monthly_active_users(acts, build_users(acts))
 
 
 def user_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and month: activities, distance and minutes."""
     return reports.user_monthly_activity(_activities(spark, data_dir))
 
 
 def user_home_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's 0.01-degree cell where most of their activities start."""
     return reports.user_home_cells(_activities(spark, data_dir))
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent (start cell, end cell) routes of multi-point activities."""
     return reports.popular_routes(_activities(spark, data_dir), k=20)
 
 
 def travel_mode_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every activity tagged walking, cycling, driving or flying by its average speed."""
     return reports.travel_mode_by_speed(_activities(spark, data_dir))
 
 
@@ -124,14 +132,17 @@ def travel_mode_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_users_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and estimated distinct users per 0.1-degree cell of staged points."""
     return approx.approx_users_per_cell(_staged(spark, data_dir))
 
 
 def approx_top_start_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 0.01-degree cells holding the most staged points."""
     return approx.approx_top_start_cells(_staged(spark, data_dir), k=20)
 
 
 def approx_user_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th-percentile segment speed of every user, from quantile sketches."""
     return approx.approx_user_speed_quantiles(_staged(spark, data_dir))
 
 
@@ -139,6 +150,7 @@ def approx_user_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def clean_mode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label spans with normalised modes, no impossible or repeated spans."""
     configure(spark)
     return _spans(spark, data_dir)
 
@@ -157,10 +169,12 @@ def labelled_mode_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mode_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, median and max average speed of labelled activities per mode."""
     return modes.mode_speed_profile(_stored_activities(spark, data_dir), _spans(spark, data_dir))
 
 
 def suspicious_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities labelled as runs whose average speed is beyond 20 km/h."""
     return modes.suspicious_activities(_stored_activities(spark, data_dir), _spans(spark, data_dir))
 
 

@@ -86,22 +86,27 @@ def activities_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, dates, whole-minute duration and point count of every activity."""
     return act.activity_timing(_staged(spark, data_dir))
 
 
 def activity_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total distance and average speed of every activity."""
     return act.activity_distance_speed(_staged(spark, data_dir))
 
 
 def activity_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end coordinates of every activity."""
     return act.activity_endpoints(_staged(spark, data_dir))
 
 
 def activity_coordinate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'lat,lon' labels of every activity's start and end point."""
     return act.activity_coordinate_labels(_staged(spark, data_dir))
 
 
 def activity_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MD5 key of every activity present in the staged points."""
     return act.activity_surrogate_keys(_staged(spark, data_dir))
 
 
@@ -144,10 +149,12 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cohort active at each month offset."""
     return ret.retention_rates(retention(spark, data_dir))
 
 
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users per cohort month and how many were active the month after."""
     return ret.cohort_summary(retention(spark, data_dir))
 
 

@@ -204,12 +204,14 @@ def expand_copies(positions: DataFrame, copies_per_piece: int, keys: list[str])
 
 
 def distance_column() -> Column:
+    """Haversine km from the previous point's coordinates to the point's own."""
     return haversine_km(
         F.col("prev_latitude_deg"), F.col("prev_longitude_deg"), F.col("latitude_deg"), F.col("longitude_deg")
     )
 
 
 def with_distance(df: DataFrame) -> DataFrame:
+    """Add distance_from_prev_point_km to rows carrying previous coordinates."""
     return df.withColumn("distance_from_prev_point_km", distance_column())
 
 

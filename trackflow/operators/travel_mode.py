@@ -96,6 +96,7 @@ def labelled_examples(features: DataFrame, acts: DataFrame, spans: DataFrame) ->
 
 
 def unlabelled_activities(features: DataFrame, acts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Feature rows of activities that no single mode labels."""
     return features.join(label_activities(acts, spans).select(*KEY), KEY, "left_anti")
 
 

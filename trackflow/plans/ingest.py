@@ -37,14 +37,17 @@ def parse_landing(landing: DataFrame) -> DataFrame:
 
 
 def points_of(lines: DataFrame) -> DataFrame:
+    """The points among parsed lines, with the raw columns."""
     return lines.where(F.col("reason").isNull()).select(*RAW_COLUMNS)
 
 
 def rejects_of(lines: DataFrame) -> DataFrame:
+    """The rejected lines among parsed lines, with path, line number and reason."""
     return lines.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def write_quarantine(rejects: DataFrame, quarantine: str) -> None:
+    """Append rejected lines to the quarantine table."""
     storage.append(rejects, quarantine, [])
 
 

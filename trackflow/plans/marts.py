@@ -20,6 +20,7 @@ BUCKETED = [storage.BUCKET_COLUMN]
 
 
 def mart_path(target: str, name: str) -> str:
+    """Location of a named mart table under a target folder."""
     return os.path.join(target, name)
 
 

@@ -27,6 +27,7 @@ def user_bucket(user_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add the user_bucket column computed from user_id."""
     return df.withColumn(BUCKET_COLUMN, user_bucket(F.col("user_id"), buckets))
 
 
@@ -86,6 +87,7 @@ def create_if_missing(spark: SparkSession, path: str, schema, partition_cols: li
 
 
 def append(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Append rows to a table, partitioned as given."""
     writer = df.write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

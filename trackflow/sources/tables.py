@@ -30,12 +30,15 @@ def read_mode_labels(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_raw_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """raw_points of a data folder."""
     return read_raw_points(spark, table_path(data_dir, "raw_points"))
 
 
 def load_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """track_files of a data folder."""
     return read_track_files(spark, table_path(data_dir, "track_files"))
 
 
 def load_mode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """mode_labels of a data folder."""
     return read_mode_labels(spark, table_path(data_dir, "mode_labels"))

@@ -168,6 +168,7 @@ def start_track_stream(
 
 
 def streamed_points(spark: SparkSession, sink: str) -> DataFrame:
+    """The raw points the stream has loaded (empty before the first batch)."""
     path = sink_paths(sink)["points"]
     if not storage.table_exists(spark, path):
         return spark.createDataFrame([], RAW_POINTS)
@@ -175,6 +176,7 @@ def streamed_points(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def streamed_rejects(spark: SparkSession, sink: str) -> DataFrame:
+    """The quarantined lines of streamed files (empty before the first batch)."""
     path = sink_paths(sink)["quarantine"]
     if not storage.table_exists(spark, path):
         return spark.createDataFrame([], REJECTS)
