@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackflow.config import configure, shared_dir
 from trackflow.operators import approx, clustering, modes, quality, reports, travel_mode
@@ -181,8 +184,8 @@ def suspicious_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models and spatial grouping
 
 
-def _model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the travel-mode classifier trained on a data folder is stored.
+def _model_root(spark: SparkSession, data_dir: str) -> str:
+    """Where classifiers trained on a data folder are stored.
 
     The location depends on the folder and the feature list, so a model built
     from other features is never loaded.
@@ -200,23 +203,44 @@ def _mode_inputs(spark: SparkSession, data_dir: str):
     return travel_mode, acts, spans, features
 
 
+def _train_and_store(spark: SparkSession, data_dir: str, tm, acts, spans, features) -> tuple[DataFrame, str]:
+    """Train a classifier into a new version folder and record it as the latest."""
+    root = _model_root(spark, data_dir)
+    path = f"{root}/v-{uuid.uuid4().hex[:12]}"
+    metrics = tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), path).checkpoint()
+    version = spark.createDataFrame([(path,)], "path string").select("path", F.current_timestamp().alias("stored_at"))
+    version.write.mode("append").parquet(f"{root}/versions")
+    return metrics, path
+
+
+def _latest_model(spark: SparkSession, data_dir: str) -> str | None:
+    """The most recently stored classifier for a data folder, if any."""
+    try:
+        versions = spark.read.parquet(f"{_model_root(spark, data_dir)}/versions")
+    except AnalysisException:
+        return None
+    latest = versions.orderBy(F.col("stored_at").desc(), F.col("path").desc()).select("path").first()
+    return latest[0] if latest else None
+
+
 def train_travel_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the travel-mode classifier, store it, and report held-out accuracy."""
+    """Train the travel-mode classifier, store it as a new version, and report held-out accuracy."""
     tm, acts, spans, features = _mode_inputs(spark, data_dir)
-    path = _model_path(spark, data_dir)
-    return tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), path).checkpoint()
+    metrics, _ = _train_and_store(spark, data_dir, tm, acts, spans, features)
+    return metrics
 
 
 def predict_travel_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the mode of every unlabelled activity with the stored classifier.
+    """Predict the mode of every unlabelled activity with the latest stored classifier.
 
-    The classifier stored by train_travel_mode_model for this data folder is
-    used; when there is none yet, it is trained and stored first.
+    The newest version stored by train_travel_mode_model for this data folder
+    is used; when there is none yet, one is trained and stored first. Versions
+    are never overwritten, so training and prediction can run side by side.
     """
     tm, acts, spans, features = _mode_inputs(spark, data_dir)
-    path = _model_path(spark, data_dir)
-    if not tm.model_exists(spark, path):
-        tm.train_travel_mode_model(tm.labelled_examples(features, acts, spans), path).collect()
+    path = _latest_model(spark, data_dir)
+    if path is None:
+        _, path = _train_and_store(spark, data_dir, tm, acts, spans, features)
     return tm.predict_travel_mode(path, tm.unlabelled_activities(features, acts, spans))
 
 
