@@ -79,3 +79,17 @@ def test_exact_median_matches_brute_force(spark, accuracy):
     for g in "abcd":
         want[g] = statistics.median([v for k, v in rows if k == g and v is not None])
     assert got == want
+
+
+def test_dataframe_helpers_for_keys_and_labels(spark):
+    from trackflow.functions.keys import with_surrogate_key
+    from trackflow.functions.text import with_coordinate_labels
+
+    df = spark.createDataFrame(
+        [("000", "20081023025304", 10.0, 116.3, 10.01, 116.3)],
+        "user_id string, activity_id string, latitude_start double, longitude_start double, "
+        "latitude_end double, longitude_end double",
+    )
+    row = with_coordinate_labels(with_surrogate_key(df, ["user_id", "activity_id"])).first()
+    assert row.activity_sk == "4c3c1db309b1c875cd3ff23d50fce553"
+    assert (row.coord_start, row.coord_end) == ("10,116.3", "10.01,116.3")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stand-in text for a NULL part of a surrogate key, so that NULL and '' differ.
@@ -20,3 +20,8 @@ def surrogate_key(*cols: str | Column) -> Column:
         for c in cols
     ]
     return F.md5(F.concat_ws("-", *parts))
+
+
+def with_surrogate_key(df: DataFrame, cols: list[str], name: str = "activity_sk") -> DataFrame:
+    """df with a surrogate-key column built from the given columns, in that order."""
+    return df.withColumn(name, surrogate_key(*cols))

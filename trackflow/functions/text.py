@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A number as Python's float() reads it, minus digit underscores: decimal or
@@ -30,3 +30,10 @@ def _plain_decimal(col: Column) -> Column:
 def coordinate_label(lat: Column, lon: Column) -> Column:
     """'lat,lon' with no space, each rounded to 6 places; NULL if either is NULL."""
     return F.concat(_plain_decimal(lat), F.lit(","), _plain_decimal(lon))
+
+
+def with_coordinate_labels(endpoints: DataFrame) -> DataFrame:
+    """Endpoints with coord_start and coord_end labels of their start and end points."""
+    return endpoints.withColumn(
+        "coord_start", coordinate_label(F.col("latitude_start"), F.col("longitude_start"))
+    ).withColumn("coord_end", coordinate_label(F.col("latitude_end"), F.col("longitude_end")))
