@@ -160,3 +160,31 @@ def test_stays_need_time_in_one_cell(spark):
     assert (stay.stay_no, stay.points, stay.minutes) == (1, 4, 25)
     assert (stay.cell_lat, stay.cell_lon) == (20000, 58150)
     assert abs(stay.latitude - (40.0001 * 2 + 40.0003 + 40.0002) / 4) < 1e-9
+
+
+def test_label_spans_count_each_segment_once_per_mode(spark):
+    from trackflow.operators.modes import clean_mode_labels, labelled_mode_distance
+    from trackflow.operators.segments import segment_distances
+
+    t0 = dt.datetime(2010, 5, 1, 8, 0, 0)
+    rows = [("u", "a", 40.0 + i * 0.01, 116.3, 0.0, t0 + dt.timedelta(minutes=i)) for i in range(4)]
+    segs = segment_distances(stage_points(spark.createDataFrame(rows, RAW_POINTS)))
+    # Made-up labels: two overlapping walk spans, a bus span sharing one point,
+    # a padded upper-case duplicate and a span ending before it starts.
+    labels = spark.createDataFrame(
+        [
+            ("u", t0, t0 + dt.timedelta(minutes=2), "walk"),
+            ("u", t0 + dt.timedelta(minutes=1), t0 + dt.timedelta(minutes=2), "Walk "),
+            ("u", t0 + dt.timedelta(minutes=2), t0 + dt.timedelta(minutes=3), "BUS"),
+            ("u", t0 + dt.timedelta(minutes=2), t0 + dt.timedelta(minutes=3), "bus"),
+            ("u", t0 + dt.timedelta(minutes=3), t0, "car"),
+        ],
+        "user_id string, started_at timestamp, ended_at timestamp, mode string",
+    )
+    spans = clean_mode_labels(labels)
+    assert spans.count() == 3
+    got = {r.mode: r for r in labelled_mode_distance(segs, spans).collect()}
+    assert sorted(got) == ["bus", "walk"]
+    assert got["walk"].segments == 3 and _close(got["walk"].distance_km, 0.02 * KM_PER_DEGREE)
+    assert got["bus"].segments == 2 and _close(got["bus"].distance_km, 0.02 * KM_PER_DEGREE)
+    assert got["walk"].users == 1
