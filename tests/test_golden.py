@@ -188,3 +188,29 @@ def test_label_spans_count_each_segment_once_per_mode(spark):
     assert got["walk"].segments == 3 and _close(got["walk"].distance_km, 0.02 * KM_PER_DEGREE)
     assert got["bus"].segments == 2 and _close(got["bus"].distance_km, 0.02 * KM_PER_DEGREE)
     assert got["walk"].users == 1
+
+
+def test_activity_labels_need_one_mode_but_runs_need_only_overlap(spark):
+    from trackflow.operators.modes import clean_mode_labels, label_activities, suspicious_activities
+
+    t0 = dt.datetime(2010, 6, 1, 8, 0, 0)
+
+    def track(act, start, lat_step):
+        return [("u", act, 40.0 + i * lat_step, 116.3, 0.0, start + dt.timedelta(minutes=10 * i)) for i in range(3)]
+
+    # Made-up activities: a fast one (about 67 km/h) and a slow one (about 0.7 km/h).
+    rows = track("fast", t0, 0.1) + track("slow", t0 + dt.timedelta(hours=2), 0.001)
+    acts = act.activities(stage_points(spark.createDataFrame(rows, RAW_POINTS)))
+    labels = spark.createDataFrame(
+        [
+            ("u", t0 + dt.timedelta(minutes=20), t0 + dt.timedelta(minutes=30), "run"),
+            ("u", t0 - dt.timedelta(minutes=5), t0, "walk"),
+            ("u", t0 + dt.timedelta(hours=2), t0 + dt.timedelta(hours=3), "walk"),
+        ],
+        "user_id string, started_at timestamp, ended_at timestamp, mode string",
+    )
+    spans = clean_mode_labels(labels)
+    labelled = {r.activity_id: r.mode for r in label_activities(acts, spans).collect()}
+    assert labelled == {"slow": "walk"}
+    flagged = [r.activity_id for r in suspicious_activities(acts, spans).collect()]
+    assert flagged == ["fast"]
