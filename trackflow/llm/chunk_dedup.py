@@ -20,8 +20,8 @@ from trackflow.llm.common import free_name, stored
 from trackflow.llm.wordhash import span_hashes, word_bounds
 
 REACH = 16  # bytes that the gear hash depends on
-CHUNK = 40  # mean chunk length in bytes
-MIN_WORDS = 20  # shortest row of repeated chunks that is removed
+CHUNK = 32  # mean chunk length in bytes
+MIN_WORDS = 12  # shortest row of repeated chunks that is removed
 
 _GEAR = np.random.default_rng(3).integers(0, 2**32, 256, dtype=np.uint32)
 
