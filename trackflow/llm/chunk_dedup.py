@@ -20,19 +20,24 @@ from trackflow.llm.common import free_name, stored
 from trackflow.llm.wordhash import span_hashes, word_bounds
 
 REACH = 16  # bytes that the gear hash depends on
-CHUNK = 32  # mean chunk length in bytes
+CUTS = 20  # one cut is proposed for so many bytes
+LEAST = 16  # a cut is dropped if the one before is nearer; chunks have some 45 bytes on average
 MIN_WORDS = 12  # shortest row of repeated chunks that is removed
 
 _GEAR = np.random.default_rng(3).integers(0, 2**32, 256, dtype=np.uint32)
 
 
 def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """End offsets of the chunks of some bytes; the last one ends with them."""
+    """End offsets of the chunks of some bytes; the last one ends with them.
+
+    Whether a place is a cut depends on the REACH + LEAST bytes before it alone.
+    """
     gear, reach = _GEAR[data], 1
     while reach < REACH:  # the hash over twice the bytes is the sum of two
         gear[reach:] += gear[:-reach] << np.uint32(reach)
         reach *= 2
-    ends = np.flatnonzero(gear < 2**32 // CHUNK) + 1
+    ends = np.flatnonzero(gear < 2**32 // CUTS) + 1
+    ends = ends[np.diff(ends, prepend=0) >= LEAST]
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
@@ -60,9 +65,15 @@ def repeated_spans(text: bytes, known: np.ndarray, min_words: int = MIN_WORDS) -
     return spans
 
 
+def distinct_digests(text: bytes) -> np.ndarray:
+    """Digests of a text's chunks, but for short ends, which many texts share."""
+    starts, ends, digests = chunks(text)
+    return np.unique(digests[ends - starts >= LEAST])
+
+
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [np.unique(chunks(text.as_py() or b"")[2]) for text in batch.column("text")]
+        found = [distinct_digests(text.as_py() or b"") for text in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "digests"]
         )

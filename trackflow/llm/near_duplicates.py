@@ -96,12 +96,13 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
 def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -> DataFrame:
     """Component of each class that is linked to another.
 
-    In each round a few random members of every bucket, the hubs, are compared
-    with the bucket's other members, unless already in one component. Compared
-    with all, a hub leaves its bucket, and a bucket whose members are all in one
-    component is done. The number of hubs doubles each round. So a group of
-    copies costs comparisons in proportion to its size, yet no pair of a bucket
-    that could join two components is left out.
+    In each round members of every bucket, the hubs, are compared with the
+    bucket's other members, unless already in one component. Compared with all, a
+    hub leaves its bucket, and a bucket whose members are all in one component is
+    done. The first round has one hub, which settles most groups of copies; later
+    ones have up to 64, from as many components as possible. So a group of copies
+    costs comparisons in proportion to its size, yet no pair of a bucket that
+    could join two components is left out.
     """
     members = stored(_shared_buckets(classes), "buckets")
     wanted = members.select("class").distinct().join(classes, "class")
@@ -120,7 +121,8 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
             "key", "class", F.coalesce("component", "class").alias("component")
         )
         one = F.struct("class", "component")
-        picks = [F.min_by(one, F.xxhash64("class", F.lit(k))) for k in range(hubs_wanted)]
+        order = [F.struct(F.xxhash64("component", F.lit(k)), "class") for k in range(hubs_wanted)]
+        picks = [F.min_by(one, by) for by in order]
         hubs = (
             labelled.groupBy("key")
             .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.array(*picks).alias("hubs"))
@@ -144,16 +146,17 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
         )
         pairs = stored(pairs.mapInArrow(_verifier(words, min_percent), "a long, b long, linked boolean"), "pairs")
         checked = checked.union(pairs.select("a", "b"))
-        labels = connected_components(
-            pairs.where("linked").select("a", "b").union(labels.select("class", "component"))
-        ).withColumnRenamed("node", "class")
+        linked = pairs.where("linked").select("a", "b")
+        if not linked.isEmpty():
+            labels = connected_components(linked.union(labels.select("class", "component")))
+            labels = labels.withColumnRenamed("node", "class")
         members = stored(
             members.join(hubs.select("key").distinct(), "key", "left_semi").join(
                 hubs.select("key", F.col("hub.class").alias("class")), ["key", "class"], "left_anti"
             ),
             "open-buckets",
         )
-        hubs_wanted = min(2 * hubs_wanted, 32)
+        hubs_wanted = min(16 * hubs_wanted, 64)
 
 
 def near_duplicates(
