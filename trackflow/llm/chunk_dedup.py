@@ -113,6 +113,9 @@ def remove_repeated_passages(
 
         rows = []
         for text, own in zip(texts, digests):
+            if text is None or own is None:
+                rows.append((text, 0, []))
+                continue
             data = text.encode()
             spans = repeated_spans(data, np.asarray(own), min_words)
             at, rest = 0, []
@@ -125,18 +128,9 @@ def remove_repeated_passages(
         return pd.DataFrame(rows, columns=["text", "removed_words", "spans"])
 
     joined = docs.join(known, F.col(id_col) == F.col(of), "left")
-    whole = F.struct(
-        F.col(text_col).alias("text"), F.lit(0).cast("long").alias("removed_words"),
-        F.expr("cast(array() as array<struct<start: int, length: int>>)").alias("spans"),
-    )
-    cut = joined.where(F.col(kept).isNotNull() & F.col(text_col).isNotNull()).withColumn(
-        dedup, remove(F.col(text_col), F.col(kept))
-    )
-    rest = joined.where(F.col(kept).isNull() | F.col(text_col).isNull()).withColumn(dedup, whole)
+    found = joined.withColumn(dedup, remove(F.col(text_col), F.col(kept)))
+    repeats = F.when(F.size(F.col(dedup)["spans"]) > 0, F.array_sort(firsts))
     none = F.expr(f"cast(array() as array<{id_type}>)")
-    return cut.unionByName(rest).select(
-        *docs.columns,
-        F.col(dedup).withField(
-            "repeats_of", F.when(F.size(F.col(dedup)["spans"]) > 0, F.array_sort(firsts)).otherwise(none)
-        ).alias(dedup),
+    return found.select(
+        *docs.columns, F.col(dedup).withField("repeats_of", F.coalesce(repeats, none)).alias(dedup)
     )

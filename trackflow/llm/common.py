@@ -24,13 +24,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
     """The same rows, written to the cluster's shared folder and read back.
 
     It cuts the lineage: an executor lost later costs a read of these files, not
-    a second run of the steps before.
+    a second run of the steps before. Narrow rows, a few numbers each, are written
+    by no more than two tasks per core.
     """
     spark = df.sparkSession
+    if narrow:
+        df = df.coalesce(2 * spark.sparkContext.defaultParallelism)
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -49,8 +52,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
         .distinct(),
         "links",
+        narrow=True,
     )
-    before = None
+
+    def state(rows: DataFrame):
+        found = F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))
+        return rows.agg(F.count("*"), found).first()
+
+    before = state(edges)
     while True:
         both = edges.union(edges.select("component", "node"))
         least = both.groupBy("node").agg(F.min("component").alias("least"))
@@ -60,7 +69,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
             .distinct()
         )
-        large = stored(large, "large-star")
+        large = stored(large, "large-star", narrow=True)
         least = large.groupBy("node").agg(F.min("component").alias("least"))
         small = large.join(least, "node").where("component != least")
         edges = stored(
@@ -68,10 +77,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .union(least)
             .distinct(),
             "small-star",
+            narrow=True,
         )
-        state = edges.agg(
-            F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))
-        ).first()
-        if state == before:
+        after = state(edges)
+        if after == before:
             return edges
-        before = state
+        before = after

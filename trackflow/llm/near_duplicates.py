@@ -104,7 +104,7 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
     costs comparisons in proportion to its size, yet no pair of a bucket that
     could join two components is left out.
     """
-    members = stored(_shared_buckets(classes), "buckets")
+    members = stored(_shared_buckets(classes), "buckets", narrow=True)
     wanted = members.select("class").distinct().join(classes, "class")
     same = F.col("d.id").eqNullSafe(F.col("w.rep.id")) & (F.col("d.text_hash") == F.col("w.rep.text_hash"))
     texts = stored(
@@ -129,7 +129,7 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
             .where("lo != hi")
             .select("key", F.explode(F.array_distinct("hubs")).alias("hub"))
         )
-        hubs = stored(hubs, "hubs")
+        hubs = stored(hubs, "hubs", narrow=True)
         if hubs.isEmpty():
             return labels
         pairs = (
@@ -155,6 +155,7 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
                 hubs.select("key", F.col("hub.class").alias("class")), ["key", "class"], "left_anti"
             ),
             "open-buckets",
+            narrow=True,
         )
         hubs_wanted = min(16 * hubs_wanted, 64)
 
