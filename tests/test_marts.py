@@ -25,6 +25,7 @@ CASES = [
     ("shared_activity_ids", marts_sql.SHARED_ACTIVITY_IDS_SQL),
     ("distance_leak_report", marts_sql.DISTANCE_LEAK_REPORT_SQL),
     ("users", marts_sql.USERS_SQL),
+    ("users_compat", marts_sql.USERS_COMPAT_SQL),
     ("cohort_activity", marts_sql.COHORT_ACTIVITY_SQL),
     ("retention", marts_sql.RETENTION_SQL),
     ("retention_rates", marts_sql.RETENTION_RATES_SQL),

@@ -67,3 +67,18 @@ def test_route_shapes_group_same_paths(spark):
     routes = route_shape_clusters(staged).collect()
     assert len(routes) == 1
     assert (routes[0].activities, routes[0].users) == (3, 2)
+
+
+def test_routes_that_part_near_the_end_differ(spark):
+    def track(user, coords):
+        start = dt.datetime(2010, 1, 1, 8)
+        return [(user, "1", lat, lon, 0.0, start + dt.timedelta(minutes=i)) for i, (lat, lon) in enumerate(coords)]
+
+    # Made-up tracks: b turns off in the last fifth, c and d never leave their cell,
+    # e and f have one long gap in the same place.
+    line = [(40.005 + i * 0.01, 116.305) for i in range(11)]
+    rows = track("a", line) + track("b", line[:9] + [(line[8][0], 116.305 + i * 0.01) for i in (1, 2)])
+    rows += track("c", [(42.001, 116.301), (42.002, 116.302)]) + track("d", [(42.001, 116.301), (42.002, 116.302)])
+    rows += track("e", [line[0], line[9], line[10]]) + track("f", [line[0], line[9], line[10]])
+    routes = route_shape_clusters(stage_points(spark.createDataFrame(rows, RAW_POINTS))).collect()
+    assert [(r.activities, r.shape.count(">")) for r in routes] == [(2, 4)]

@@ -12,8 +12,8 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 def surrogate_key(*cols: str | Column) -> Column:
     """Lower-case hex MD5 of the parts as text, joined by '-'.
 
-    A NULL part is replaced by a fixed token, so the key is never NULL and two
-    rows get the same key only when all their parts agree.
+    A NULL part is replaced by a fixed token, so the key is never NULL. Parts
+    that contain '-' can give the same key as others: 'a-b', 'c' and 'a', 'b-c'.
     """
     parts = [
         F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(NULL_KEY_PART))

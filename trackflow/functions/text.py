@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# White space as Unicode has it, and the separators that str.strip() removes too.
+WHITE = r"[\s\x1C-\x1F\x85\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+
 # A number as Python's float() reads it, minus digit underscores: decimal or
 # exponent notation, or nan/inf/infinity in any case, with an optional sign and
 # surrounding white space.
-NUMBER_PATTERN = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
+NUMBER_PATTERN = rf"^{WHITE}*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)){WHITE}*\z"
 
 
 def strip_text(col: Column) -> Column:
     """Remove leading and trailing white space, carriage returns included."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.regexp_replace(col, rf"^{WHITE}+|{WHITE}+\z", "")
 
 
 def is_number(col: Column) -> Column:

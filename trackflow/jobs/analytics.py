@@ -95,6 +95,12 @@ def engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.engagement_summary(_activities(spark, data_dir))
 
 
+def engagement_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline numbers on the published distances, to compare with earlier reports."""
+    staged = stage_points(load_raw_points(configure(spark), data_dir))
+    return reports.engagement_summary(build_activities(staged, compat=True))
+
+
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 users with the longest lifetime distance, with their rank by activity count."""
     return reports.top_users(build_users(_stored_activities(spark, data_dir)), k=10)

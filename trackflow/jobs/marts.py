@@ -125,6 +125,11 @@ def users(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_users(activities(spark, data_dir))
 
 
+def users_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension on the published, leaking distances."""
+    return build_users(activities_compat(spark, data_dir))
+
+
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity with its user's cohort month; activities are built once and reused."""
     shared_dir(spark)

@@ -218,6 +218,8 @@ QUALIFY count(*) OVER (PARTITION BY b.activity_id) >= 2"""
 
 USERS_SQL = _with(*_BASE, _USERS) + "SELECT * FROM users"
 
+USERS_COMPAT_SQL = _with(*_BASE_COMPAT, _USERS) + "SELECT * FROM users"
+
 COHORT_ACTIVITY_SQL = _with(*_ALL) + "SELECT * FROM cohort_activity"
 
 RETENTION_SQL = _with(*_ALL) + "SELECT * FROM retention"

@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from trackflow.config import configure, new_run_dir
 from trackflow.streaming import ingest
 
-NOTICES = "track_files.parquet"
+# The last letter is a pattern because a stream takes a single file only by one;
+# it finds a folder of part files as well.
+NOTICES = "track_files.parque[t]"
 
 
 def _run(spark: SparkSession, data_dir: str, rollup: bool) -> str:
     configure(spark)
     run = new_run_dir(spark, "stream")
     query = ingest.start_track_stream(
-        spark, data_dir, f"{run}/sink", f"{run}/checkpoint", glob=NOTICES, rollup=rollup
+        spark, f"{data_dir}/{NOTICES}", f"{run}/sink", f"{run}/checkpoint", nested=False, rollup=rollup
     )
     query.awaitTermination()
     return f"{run}/sink"

@@ -42,13 +42,19 @@ def recompute_activities(raw: DataFrame, new_points: DataFrame) -> DataFrame:
 
 
 def merge_activities(spark: SparkSession, path: str, changed: DataFrame) -> DataFrame:
-    """Upsert changed activities into the stored table by activity_sk."""
+    """Upsert changed activities into the stored table.
+
+    Ids that contain '-' can share a surrogate key, so the ids must agree too.
+    """
     changed = storage.materialise(storage.with_bucket(changed.select(*ACTIVITY_COLUMNS)))
     buckets = _touched_buckets(changed)
     if buckets:
         stored = spark.read.schema(changed.schema).parquet(path)
         stored = stored.where(F.col(storage.BUCKET_COLUMN).isin(buckets))
-        kept = stored.join(changed.select("activity_sk"), "activity_sk", "left_anti")
+        same = [
+            F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in ("activity_sk", "user_id", "activity_id")
+        ]
+        kept = stored.alias("old").join(changed.alias("new"), same, "left_anti")
         merged = storage.materialise(
             kept.select(*ACTIVITY_COLUMNS, storage.BUCKET_COLUMN).unionByName(changed)
         )

@@ -24,7 +24,8 @@ def read_raw_table(spark: SparkSession, raw_table: str) -> DataFrame:
 
 def seed_raw_table(raw: DataFrame, raw_table: str) -> None:
     """Store raw points as the bucketed raw table, replacing any previous contents."""
-    storage.overwrite(storage.with_bucket(raw.select(*RAW_COLUMNS)), raw_table, RAW_PARTITIONS)
+    points = storage.with_bucket(raw.select(*RAW_COLUMNS))
+    storage.overwrite(storage.gathered(points, RAW_PARTITIONS), raw_table, RAW_PARTITIONS)
 
 
 def parse_landing(landing: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def write_quarantine(rejects: DataFrame, quarantine: str) -> None:
 def append_points(points: DataFrame, raw_table: str) -> None:
     """Append points to the raw table; a NULL in a required column fails the load."""
     checked = storage.require_not_null(points.select(*RAW_COLUMNS), RAW_REQUIRED)
-    storage.append(storage.with_bucket(checked), raw_table, RAW_PARTITIONS)
+    storage.append(storage.gathered(storage.with_bucket(checked), RAW_PARTITIONS), raw_table, RAW_PARTITIONS)
 
 
 def ingest_track_files(spark: SparkSession, landing: DataFrame, raw_table: str, quarantine: str) -> DataFrame:

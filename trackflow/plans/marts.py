@@ -36,12 +36,12 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
 
 def store_activities(acts: DataFrame, path: str) -> None:
     """Replace the stored activities, partitioned by user bucket."""
-    storage.overwrite(storage.clustered_by_bucket(acts, "activity_sk"), path, BUCKETED)
+    storage.overwrite(storage.gathered(storage.with_bucket(acts), BUCKETED), path, BUCKETED)
 
 
 def store_users(user_table: DataFrame, path: str) -> None:
     """Replace the stored users, partitioned by user bucket."""
-    storage.overwrite(storage.clustered_by_bucket(user_table, "user_id"), path, BUCKETED)
+    storage.overwrite(storage.gathered(storage.with_bucket(user_table), BUCKETED), path, BUCKETED)
 
 
 def build_marts(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:

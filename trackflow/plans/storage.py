@@ -31,20 +31,14 @@ def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, user_bucket(F.col("user_id"), buckets))
 
 
-WRITERS_PER_BUCKET = 16
+def gathered(df: DataFrame, partitions: list[str]) -> DataFrame:
+    """Rows of a stored partition brought together before a write.
 
-
-def clustered_by_bucket(df: DataFrame, salt: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Rows with their bucket, gathered into a few writer tasks per bucket.
-
-    Each bucket is spread over up to WRITERS_PER_BUCKET tasks by a hash of the
-    salt column, so a bucket holding a very active user is still written in
-    parallel while ordinary buckets become a handful of files. Meant for
-    per-user and per-activity tables; the raw point table is appended task by
-    task instead.
+    Adaptive execution sizes the writing tasks: small partitions share one, and a
+    large one, such as that of a very active user, is split over several. So the
+    number of files follows the size of the data, not that of the cluster.
     """
-    spread = F.pmod(F.xxhash64(F.col(salt)), F.lit(WRITERS_PER_BUCKET))
-    return with_bucket(df, buckets).repartition(F.col(BUCKET_COLUMN), spread)
+    return df.hint("rebalance", *[F.col(c) for c in partitions])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -20,9 +20,9 @@ from trackflow.operators.cleaning import min_year_bound
 HEADER_LINES = 6
 FIELDS_PER_LINE = 7
 LINE_BREAK = r"\r\n|\n|\r"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-NAN_PATTERN = r"^\s*[+-]?(?i:nan)\s*$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+NAN_PATTERN = r"^[+-]?(?i:nan)\z"
 
 
 def relative_path(file_path: Column, root: str) -> Column:
@@ -151,7 +151,8 @@ def split_lines(content: Column) -> Column:
 
 
 def _number(field: Column) -> Column:
-    return F.when(field.rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(field.try_cast("double"))
+    bare = strip_text(field)
+    return F.when(bare.rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(bare.try_cast("double"))
 
 
 def body_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -53,12 +53,12 @@ def sink_paths(sink: str) -> dict[str, str]:
 
 
 def read_notices(
-    spark: SparkSession, landing_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, nested: bool = True, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The stream of upload notices in the landing folder, at any depth."""
-    reader = spark.readStream.schema(TRACK_FILES).option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    """The stream of upload notices in the landing folder, if nested at any depth."""
+    reader = spark.readStream.schema(TRACK_FILES)
+    if nested:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -99,7 +99,7 @@ def load_batch(spark: SparkSession, notices: DataFrame, batch_id: int, sink: str
 
     points = storage.require_not_null(lines.where(F.col("reason").isNull()).select(*RAW_COLUMNS), ["user_id", "activity_id", "latitude", "longitude", "timestamp"])
     storage.rewrite_partitions(
-        storage.clustered_by_bucket(points, "activity_id").select("*", tag),
+        storage.gathered(storage.with_bucket(points), [storage.BUCKET_COLUMN]).select("*", tag),
         paths["points"],
         [storage.BUCKET_COLUMN, BATCH],
     )
@@ -138,7 +138,7 @@ def start_track_stream(
     landing_dir: str,
     sink: str,
     checkpoint: str,
-    glob: str | None = None,
+    nested: bool = True,
     rollup: bool = False,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -154,7 +154,7 @@ def start_track_stream(
     if plain_files:
         notices = read_track_folder_stream(spark, landing_dir, max_files_per_trigger)
     else:
-        notices = read_notices(spark, landing_dir, glob, max_files_per_trigger)
+        notices = read_notices(spark, landing_dir, nested, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         load_batch(spark, batch, batch_id, sink, rollup)
