@@ -63,7 +63,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     doc, numbered, removed, lines = (free_name(docs, x) for x in ("doc", "numbered", "removed", "lines"))
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")).alias(doc)
-    bare = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(i.alias("n"), F.trim(F.regexp_replace(x, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")).alias("line")))
+    bare = F.transform(F.split(text_col, "\n"), lambda x, i: F.struct(i.alias("n"), F.btrim(x, F.lit(" \t\n\x0b\x0c\r")).alias("line")))
     full = F.filter(bare, lambda x: x["line"] != "")
     table = stored(
         docs.select(
