@@ -59,35 +59,51 @@ def _document_counts(dtype: np.dtype, size: int):
         docs = np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                docs[np.unique(np.frombuffer(ids.as_py(), dtype))] += 1
+                docs[_terms(np.frombuffer(ids.as_py(), dtype))[0]] += 1
         seen = np.flatnonzero(docs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(docs[seen])], names=["token", "docs"])
 
     return count
 
 
+def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of a document and how often it has each."""
+    ids = np.sort(ids, kind="stable")  # a radix sort for 16-bit tokens
+    starts = np.flatnonzero(np.diff(ids, prepend=ids[0] + ids.dtype.type(1)))
+    return ids[starts], np.diff(starts, append=len(ids))
+
+
 class ShardIndex:
-    """Inverted index over the documents of one shard, with BM25 weights."""
+    """Inverted index over the unused documents of one shard, with BM25 weights."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float, k1=1.2, b=0.75):
         terms, owners, weights = [], [], []
         self.terms = []
         for k, ids in enumerate(docs):
-            term, count = np.unique(ids, return_counts=True)
+            term, count = _terms(ids)
             norm = k1 * (1 - b + b * len(ids) / mean_length)
             self.terms.append(term)
             terms.append(term)
-            owners.append(np.full(len(term), k, np.int32))
-            weights.append((idf[term] * count * (k1 + 1) / (count + norm)).astype(np.float32))
+            owners.append(np.full(len(term), k))
+            weights.append(idf[term] * count * (k1 + 1) / (count + norm))
         term = np.concatenate(terms)
         order = np.argsort(term, kind="stable")
         self.owners = np.concatenate(owners)[order]
         self.weights = np.concatenate(weights)[order]
         self.starts = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        self.size = len(docs)
+        self.size = self.listed = len(docs)
+
+    def forget_used(self, free: np.ndarray) -> None:
+        """Drop the entries of used documents once they are an eighth of those listed."""
+        left = np.count_nonzero(free)
+        if 8 * left > 7 * self.listed:
+            return
+        stay = free[self.owners]
+        self.starts = np.concatenate([[0], np.cumsum(stay)])[self.starts]
+        self.owners, self.weights, self.listed = self.owners[stay], self.weights[stay], left
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """The score of every document of the shard for the seed's terms."""
+        """The score of every unused document of the shard for the seed's terms."""
         spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.terms[seed]]
         owners = np.concatenate([self.owners[s] for s in spans])
         weights = np.concatenate([self.weights[s] for s in spans])
@@ -114,6 +130,7 @@ def fill_windows(index: ShardIndex, lengths: list[int], window: int, used: int)
             yield k, start, lengths[k] - start
             space -= lengths[k] - start
             if ranked is None:  # it opened the sequence, so its neighbours follow
+                index.forget_used(free)
                 scores = index.neighbours(k)
                 near = np.flatnonzero(free & (scores > 0))
                 ranked = iter(near[np.argsort(-scores[near], kind="stable")].tolist())

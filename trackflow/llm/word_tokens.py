@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import string
+from array import array
 
 import numpy as np
 
@@ -15,6 +16,9 @@ CACHED_WORDS = 700_000
 
 # str.split() also splits at these, which tokenizers take for symbols.
 _SEPARATOR_SYMBOLS = re.compile("[\x1c-\x1f]")
+# Letters that normalise one by one, whatever stands beside them.
+_LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+_LETTERS_ONLY = re.compile(f"[{_LETTERS}]+").fullmatch
 
 
 class WordEncoder:
@@ -32,30 +36,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if self.size <= 2**16 else "<u4")
+        self.dtype = np.dtype(np.uint16 if self.size <= 2**16 else np.uint32)
+        split, normal = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer.normalize_str
+        self.letters = {ord(c): split(normal(c))[0][0] for c in _LETTERS}
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
-    def _encode(self, part: str) -> bytes:
-        if part.isascii() and part.isalpha():
-            ids = [token.id for token in self.model.tokenize(part)]  # needs no normalising
-        else:
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        return np.array(ids, self.dtype).tobytes()
-
-    def _part(self, part: str) -> bytes:
-        found = self.parts.get(part)
+    def _stem(self, stem: str) -> bytes:
+        """Ids of a word of plain letters: the model takes it as it is, once normalised."""
+        stem = stem.translate(self.letters)
+        found = self.parts.get(stem)
         if found is None:
-            found = self.parts[part] = self._encode(part)
+            ids = [token.id for token in self.model.tokenize(stem)]
+            found = self.parts[stem] = array(self.dtype.char, ids).tobytes()
         return found
 
-    def _learn(self, word: str) -> None:
+    def _encode(self, part: str) -> bytes:
+        return array(self.dtype.char, self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
-        if stem.isalpha():
-            tail = word[len(stem) :]
-            self.words[word] = self._part(stem.lower() if stem.isascii() else stem) + self._part(tail)
-        else:
-            self.words[word] = self._part(word)
+        if not _LETTERS_ONLY(stem):
+            return self._encode(word)
+        if stem == word:
+            return self._stem(stem)
+        tail = word[len(stem) :]
+        if tail not in self.parts:  # no letters: it can't be taken for a stem
+            self.parts[tail] = self._encode(tail)
+        return self._stem(stem) + self.parts[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes of self.dtype."""
@@ -65,8 +73,7 @@ class WordEncoder:
             if len(self.words) + len(self.parts) > 2 * CACHED_WORDS:
                 self.words.clear()
                 self.parts = {"": b""}
-            for word in words:
-                if word not in self.words:
-                    self._learn(word)
+            for word in set(words).difference(self.words):
+                self.words[word] = self._word(word)
             out.append(b"".join(map(self.words.__getitem__, words)))
         return out
