@@ -3,9 +3,11 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from trackflow.llm.common import connected_components
 from trackflow.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, grow_directory
-from trackflow.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from trackflow.llm.near_duplicates import bit_sketch, drop_near_duplicates, near_duplicates
 
 
 def _same(text):
@@ -102,6 +104,16 @@ def test_near_duplicates_match_brute_force(spark, odd_documents, prose):
     assert _found(near_duplicates(docs, min_percent=85)) == _brute_force(docs.collect(), 85)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    random = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        pool = random.integers(0, 2**63, 2 * size, dtype=np.uint64)
+        for _ in range(50):
+            a, b = (pool[random.random(len(pool)) < 0.7] for _ in range(2))
+            bits = np.bitwise_count((bit_sketch(a) ^ bit_sketch(b)).view(np.uint64)).sum()
+            assert bits <= len(np.setxor1d(a, b))
+
+
 def test_drop_near_duplicates_keeps_one_of_each_component(odd_documents):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns

@@ -4,17 +4,20 @@ A table key usually joins several minhashes, and many tables each need their
 own. Here two small collections of half keys are computed, and each table's key
 is a pair with one half from either: 8 and 8 halves of 3 minhashes give 64
 tables of 6 for 48 minhashes instead of 384. Documents with equal shingle sets
-are one class from the start, so copies cost nothing further. Candidates are
-compared on their full shingle sets.
+are one class from the start, so copies cost nothing further. A bit sketch of
+each set rules out most candidates that are too far apart, and never one that is
+near enough; the others are compared on their full shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.llm.common import connected_components, free_name, stored
@@ -22,6 +25,7 @@ from trackflow.llm.wordhash import mix, shingle_set
 
 HALVES = 8  # half keys in each of the two collections; the tables are their pairs
 HASHES = 3  # minhashes in a half key
+SKETCH_LONGS = 16  # 64-bit numbers in the bit sketch of a set
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 2**63, 2 * HALVES * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -40,10 +44,33 @@ def half_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def bit_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of many slots, whether an odd number of shingles falls into it.
+
+    A shingle that only one of two sets has flips one bit. So two sketches differ
+    in no more bits than there are such shingles.
+    """
+    slots = (shingles % np.uint64(64 * SKETCH_LONGS)).astype(np.int64)
+    odd = np.bincount(slots, minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, min_percent: int) -> Column:
+    """False only where sizes or sketches prove that two sets are not near enough.
+
+    With d shingles in just one of the sets and n in both sizes together, they are
+    linked if (100 + min_percent) * d <= (100 - min_percent) * n.
+    """
+    bits = [F.bit_count(F.get(f"{a}.bits", F.lit(k)).bitwiseXOR(F.get(f"{b}.bits", F.lit(k)))) for k in range(SKETCH_LONGS)]
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    apart = F.greatest(reduce(add, bits).cast("long"), F.abs(sizes[0] - sizes[1]))
+    return (100 + min_percent) * apart <= (100 - min_percent) * (sizes[0] + sizes[1])
+
+
 def _sketcher(words: int, schema: pa.Schema):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sets, halves = [], [], []
+            sizes, sets, halves, bits = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py() or b"", words)
                 sizes.append(len(shingles))
@@ -51,13 +78,16 @@ def _sketcher(words: int, schema: pa.Schema):
                     digest = mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))
                     sets.append(int(mix(digest[None]).view(np.int64)[0]))
                     halves.append(half_keys(shingles))
+                    bits.append(bit_sketch(shingles))
                 else:
                     sets.append(None)
                     halves.append(None)
+                    bits.append(None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-                 pa.array(sets, pa.int64()), pa.array(halves, pa.list_(pa.int64()))],
-                names=["id", "text_hash", "n_shingles", "class", "halves"],
+                 pa.array(sets, pa.int64()), pa.array(halves, pa.list_(pa.int64())),
+                 pa.array(bits, pa.list_(pa.int64()))],
+                names=["id", "text_hash", "n_shingles", "class", "halves", "bits"],
             )
 
     return sketch
@@ -96,19 +126,20 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
 def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -> DataFrame:
     """Component of each class that is linked to another.
 
-    In each round members of every bucket, the hubs, are compared with the
+    In each round some members of every bucket, the hubs, are compared with the
     bucket's other members, unless already in one component. Compared with all, a
     hub leaves its bucket, and a bucket whose members are all in one component is
-    done. The first round has one hub, which settles most groups of copies; later
-    ones have up to 64, from as many components as possible. So a group of copies
-    costs comparisons in proportion to its size, yet no pair of a bucket that
-    could join two components is left out.
+    done. The first round has one hub, which settles most groups of copies; each
+    later round has 16 times as many. So a group of copies costs comparisons in
+    proportion to its size, yet no pair of a bucket that could join two components
+    is left out. Buckets prefer the same hubs, so that few pairs meet twice.
     """
     members = stored(_shared_buckets(classes), "buckets", narrow=True)
     wanted = members.select("class").distinct().join(classes, "class")
     same = F.col("d.id").eqNullSafe(F.col("w.rep.id")) & (F.col("d.text_hash") == F.col("w.rep.text_hash"))
     texts = stored(
-        texts.alias("d").join(wanted.select("class", "rep").alias("w"), same).select("class", "text")
+        texts.alias("d").join(wanted.select("class", "rep", "n_shingles", "bits").alias("w"), same)
+        .select("class", "n_shingles", "bits", "text")
         .dropDuplicates(["class"]),
         "candidate-texts",
     )
@@ -117,25 +148,33 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
     checked = spark.createDataFrame([], "a long, b long")
     hubs_wanted = 1
     while True:
-        labelled = members.join(labels, "class", "left").select(
-            "key", "class", F.coalesce("component", "class").alias("component")
+        labelled = (
+            members.join(texts.select("class", "n_shingles", "bits"), "class")
+            .join(labels, "class", "left")
+            .withColumn("component", F.coalesce("component", "class"))
+            .withColumn("turn", F.xxhash64("class"))
         )
-        one = F.struct("class", "component")
-        order = [F.struct(F.xxhash64("component", F.lit(k)), "class") for k in range(hubs_wanted)]
-        picks = [F.min_by(one, by) for by in order]
-        hubs = (
+        open_buckets = (
             labelled.groupBy("key")
-            .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.array(*picks).alias("hubs"))
+            .agg(
+                F.min("component").alias("lo"), F.max("component").alias("hi"),
+                F.min("turn").alias("first"), F.count("*").alias("n"),
+            )
             .where("lo != hi")
-            .select("key", F.explode(F.array_distinct("hubs")).alias("hub"))
         )
-        hubs = stored(hubs, "hubs", narrow=True)
+        share = (F.col("turn") / 2.0**64 + 0.5) * F.col("n")
+        hubs = labelled.join(open_buckets, "key").where((F.col("turn") == F.col("first")) | (share < hubs_wanted - 1))
+        hubs = stored(hubs.select("key", "class", "component", "n_shingles", "bits"), "hubs", narrow=True)
         if hubs.isEmpty():
             return labels
+        near = (
+            (F.col("m.key") == F.col("h.key"))
+            & (F.col("m.component") != F.col("h.component"))
+            & _may_link("m", "h", min_percent)
+        )
         pairs = (
-            labelled.join(hubs, "key")
-            .where("component != hub.component")
-            .select(F.least("class", "hub.class").alias("a"), F.greatest("class", "hub.class").alias("b"))
+            labelled.alias("m").join(hubs.alias("h"), near)
+            .select(F.least("m.class", "h.class").alias("a"), F.greatest("m.class", "h.class").alias("b"))
             .distinct()
             .join(checked, ["a", "b"], "left_anti")
         )
@@ -152,12 +191,12 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
             labels = labels.withColumnRenamed("node", "class")
         members = stored(
             members.join(hubs.select("key").distinct(), "key", "left_semi").join(
-                hubs.select("key", F.col("hub.class").alias("class")), ["key", "class"], "left_anti"
+                hubs.select("key", "class"), ["key", "class"], "left_anti"
             ),
             "open-buckets",
             narrow=True,
         )
-        hubs_wanted = min(16 * hubs_wanted, 64)
+        hubs_wanted *= 16
 
 
 def near_duplicates(
@@ -185,7 +224,7 @@ def near_duplicates(
     sketches = stored(
         rows.mapInArrow(
             _sketcher(words, None),
-            f"id {id_type}, text_hash long, n_shingles long, class long, halves array<long>",
+            f"id {id_type}, text_hash long, n_shingles long, class long, halves array<long>, bits array<long>",
         ),
         "sketches",
     )
@@ -194,7 +233,7 @@ def near_duplicates(
     classes = stored(
         sketches.where("class is not null")
         .groupBy("class")
-        .agg(F.min(first).alias("rep"), F.first("halves").alias("halves")),
+        .agg(F.min(first).alias("rep"), *(F.first(c).alias(c) for c in ("halves", "bits", "n_shingles"))),
         "classes",
     )
     labels = _links(classes, rows, words, min_percent)
@@ -204,7 +243,7 @@ def near_duplicates(
     smallest = labelled.groupBy("component").agg(F.min("rep").alias("least"))
     named = labelled.join(smallest, "component").select("class", "least")
     component = F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("least.id"))
-    return sketches.drop("halves").join(named, "class", "left").select(
+    return sketches.drop("halves", "bits").join(named, "class", "left").select(
         F.col("id").alias(id_col),
         "text_hash",
         "n_shingles",
