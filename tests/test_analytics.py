@@ -19,11 +19,13 @@ CASES = [
     ("top_users", analytics_sql.TOP_USERS_SQL),
     ("activity_density", analytics_sql.ACTIVITY_DENSITY_SQL),
     ("monthly_active_users", analytics_sql.MONTHLY_ACTIVE_USERS_SQL),
+    ("growth_accounting", analytics_sql.GROWTH_ACCOUNTING_SQL),
     ("user_monthly_activity", analytics_sql.USER_MONTHLY_ACTIVITY_SQL),
     ("user_home_cells", analytics_sql.USER_HOME_CELLS_SQL),
     ("popular_routes", analytics_sql.POPULAR_ROUTES_SQL),
     ("travel_mode_by_speed", analytics_sql.TRAVEL_MODE_BY_SPEED_SQL),
     ("clean_mode_labels", analytics_sql.CLEAN_MODE_LABELS_SQL),
+    ("segment_mode_labels", analytics_sql.SEGMENT_MODE_LABELS_SQL),
     ("labelled_mode_distance", analytics_sql.LABELLED_MODE_DISTANCE_SQL),
     ("mode_speed_profile", analytics_sql.MODE_SPEED_PROFILE_SQL),
     ("suspicious_activities", analytics_sql.SUSPICIOUS_ACTIVITIES_SQL),

@@ -10,6 +10,7 @@ from trackflow.functions.geo import haversine_km
 from trackflow.operators import activities as act
 from trackflow.operators import retention as ret
 from trackflow.operators.cleaning import stage_points
+from trackflow.operators.reports import growth_accounting
 from trackflow.operators.users import users as build_users
 from trackflow.schemas import RAW_POINTS
 
@@ -214,3 +215,16 @@ def test_activity_labels_need_one_mode_but_runs_need_only_overlap(spark):
     assert labelled == {"slow": "walk"}
     flagged = [r.activity_id for r in suspicious_activities(acts, spans).collect()]
     assert flagged == ["fast"]
+
+
+def test_growth_accounting_follows_users_month_by_month(spark):
+    active = {"a": (1, 2, 5), "b": (2,), "c": (5,)}
+    days = [(user, dt.date(2010, month, 3)) for user, months in active.items() for month in months]
+    rows = growth_accounting(spark.createDataFrame(days * 2, "user_id string, activity_started_date date")).collect()
+    assert {r.month.month: tuple(r)[1:] for r in rows} == {
+        1: (1, 1, 0, 0, 0),
+        2: (2, 1, 1, 0, 0),
+        3: (0, 0, 0, 0, 2),
+        4: (0, 0, 0, 0, 0),
+        5: (2, 1, 0, 1, 0),
+    }

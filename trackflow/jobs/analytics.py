@@ -117,6 +117,11 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_active_users(acts, build_users(acts))
 
 
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's active users as new, retained and returning ones, and those lost."""
+    return reports.growth_accounting(_activities(spark, data_dir))
+
+
 def user_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and month: activities, distance and minutes."""
     return reports.user_monthly_activity(_activities(spark, data_dir))
@@ -164,6 +169,11 @@ def clean_mode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spans(spark, data_dir)
 
 
+def segment_mode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment with the travel mode its user labelled at that time."""
+    return modes.label_segments(build_segments(_staged(spark, data_dir)), _spans(spark, data_dir))
+
+
 def labelled_mode_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, segments and users per labelled mode.
 

@@ -114,6 +114,27 @@ MONTHLY_ACTIVE_USERS_SQL = _ALL + """
 SELECT m.month, active_users, CAST(coalesce(new_users, 0) AS BIGINT) AS new_users, activities, distance_km
 FROM m LEFT JOIN n ON m.month = n.month"""
 
+GROWTH_ACCOUNTING_SQL = _ACTS + """
+, m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', activity_started_date) AS DATE) AS month FROM activities),
+calendar AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m
+),
+here AS (
+  SELECT month, EXISTS (SELECT 1 FROM m b WHERE b.user_id = a.user_id AND b.month < a.month) AS known,
+         EXISTS (SELECT 1 FROM m b WHERE b.user_id = a.user_id AND b.month = a.month - INTERVAL 1 MONTH) AS stayed
+  FROM m a
+),
+gone AS (
+  SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month FROM m a
+  WHERE NOT EXISTS (SELECT 1 FROM m b WHERE b.user_id = a.user_id AND b.month = a.month + INTERVAL 1 MONTH)
+)
+SELECT month, (SELECT count(*) FROM here h WHERE h.month = c.month) AS active_users,
+       (SELECT count(*) FROM here h WHERE h.month = c.month AND NOT known) AS new_users,
+       (SELECT count(*) FROM here h WHERE h.month = c.month AND stayed) AS retained_users,
+       (SELECT count(*) FROM here h WHERE h.month = c.month AND known AND NOT stayed) AS returning_users,
+       (SELECT count(*) FROM gone g WHERE g.month = c.month) AS lost_users
+FROM calendar c"""
+
 USER_MONTHLY_ACTIVITY_SQL = _ACTS + """
 SELECT user_id, CAST(date_trunc('month', activity_started_date) AS DATE) AS month,
        CAST(count(*) AS BIGINT) AS activities, sum(total_distance_km) AS distance_km,
@@ -151,6 +172,18 @@ FROM activities"""
 
 CLEAN_MODE_LABELS_SQL = "WITH" + _SPANS + "\nSELECT * FROM spans"
 
+SEGMENT_MODE_LABELS_SQL = with_ctes(*SEGMENT_CTES, _SPANS) + """
+, seg AS MATERIALIZED (SELECT *, row_number() OVER () AS rowid_ FROM segments),
+hits AS (
+  SELECT g.rowid_ AS seg, count(DISTINCT s.mode) AS modes, min(s.mode) AS mode
+  FROM seg g JOIN spans s ON g.user_id = s.user_id AND g.activity_timestamp BETWEEN s.started_at AND s.ended_at
+  GROUP BY 1
+)
+SELECT g.user_id, g.activity_id, g.activity_timestamp, g.distance_from_prev_point_km, g.latitude_deg, g.longitude_deg,
+       CASE WHEN modes IS NULL THEN 'none' WHEN modes = 1 THEN 'single' ELSE 'conflicting' END AS label_status,
+       CASE WHEN modes = 1 THEN h.mode END AS mode
+FROM seg g LEFT JOIN hits h ON h.seg = g.rowid_"""
+
 LABELLED_MODE_DISTANCE_SQL = with_ctes(*SEGMENT_CTES, _SPANS) + """
 , seg AS MATERIALIZED (SELECT *, row_number() OVER () AS rowid_ FROM segments),
 hits AS (

@@ -105,6 +105,36 @@ def segments_by_mode(segs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
+def label_segments(segs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every segment with the mode of the spans that cover its time, bounds inclusive.
+
+    label_status is 'none', 'single' or 'conflicting'; mode is set for 'single'.
+    The merged spans of a user's day come as one list, at most a few intervals a
+    mode, so a segment meets one row and is never multiplied.
+    """
+    daily = (
+        merge_spans(spans)
+        .select("user_id", "mode", "started_at", "ended_at", _days(F.col("started_at"), F.col("ended_at")).alias("day"))
+        .groupBy("user_id", "day")
+        .agg(F.collect_list(F.struct("started_at", "ended_at", "mode")).alias("spans"))
+    )
+    covering = F.filter("spans", lambda s: F.col("activity_timestamp").between(s["started_at"], s["ended_at"]))
+    found = F.array_distinct(F.transform(covering, lambda s: s["mode"]))
+    n = F.coalesce(F.size("modes"), F.lit(0))
+    return (
+        segs.withColumn("day", F.to_date("activity_timestamp"))
+        .join(daily, ["user_id", "day"], "left")
+        .withColumn("modes", F.coalesce(found, F.expr("cast(array() as array<string>)")))
+        .select(
+            "user_id",
+            "activity_id",
+            *(c for c in segs.columns if c not in ("user_id", "activity_id")),
+            F.when(n == 0, "none").when(n == 1, "single").otherwise("conflicting").alias("label_status"),
+            F.when(n == 1, F.get("modes", F.lit(0))).alias("mode"),
+        )
+    )
+
+
 def labelled_mode_distance(segs: DataFrame, spans: DataFrame) -> DataFrame:
     """Segments, km and distinct users per labelled mode."""
     return (

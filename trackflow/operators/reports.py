@@ -85,6 +85,38 @@ def monthly_active_users(acts: DataFrame, user_table: DataFrame) -> DataFrame:
     )
 
 
+def growth_accounting(acts: DataFrame) -> DataFrame:
+    """Per calendar month: active, new, retained, returning and lost users.
+
+    Retained users were active in the month before too; returning ones were not,
+    but earlier. Lost users were active in the month before only. Every month from
+    the first to the last with an active user has a row.
+    """
+    months = acts.select("user_id", month_start(F.col("activity_started_date")).alias("month")).distinct()
+    by_user = Window.partitionBy("user_id").orderBy("month")  # a row for each month at most
+    months = months.withColumns({"before": F.lag("month").over(by_user), "after": F.lead("month").over(by_user)})
+    following = F.add_months("month", 1)
+    kind = (
+        F.when(F.col("before").isNull(), "new")
+        .when(F.col("before") == F.add_months("month", -1), "retained")
+        .otherwise("returning")
+    )
+    here = months.select("month", kind.alias("kind"))
+    gone = months.where(F.col("after").isNull() | (F.col("after") != following))
+    events = here.union(gone.select(following, F.lit("lost")))
+    counts = events.groupBy("month").agg(
+        *(F.count_if(F.col("kind") == k).alias(f"{k}_users") for k in ("new", "retained", "returning", "lost"))
+    )
+    calendar = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).where("lo is not null")
+    calendar = calendar.select(F.explode(F.expr("sequence(lo, hi, interval 1 month)")).alias("month"))
+    active = F.col("new_users") + F.col("retained_users") + F.col("returning_users")
+    return (
+        calendar.join(counts, "month", "left")
+        .fillna(0)
+        .select("month", active.alias("active_users"), "new_users", "retained_users", "returning_users", "lost_users")
+    )
+
+
 def user_monthly_activity(acts: DataFrame) -> DataFrame:
     """Per user and month of activity start: activities, km and minutes."""
     return acts.groupBy("user_id", month_start(F.col("activity_started_date")).alias("month")).agg(
