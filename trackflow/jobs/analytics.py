@@ -103,7 +103,8 @@ def engagement_summary_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 users with the longest lifetime distance, with their rank by activity count."""
-    return reports.top_users(build_users(_stored_activities(spark, data_dir)), k=10)
+    shared_dir(spark)
+    return reports.top_users(build_users(_activities(spark, data_dir)).checkpoint(), k=10)
 
 
 def activity_density(spark: SparkSession, data_dir: str) -> DataFrame:

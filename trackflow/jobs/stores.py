@@ -16,6 +16,7 @@ from trackflow.plans import incremental
 from trackflow.plans import marts as mart_plans
 from trackflow.plans.ingest import parse_landing, points_of
 from trackflow.sources.tables import load_raw_points, load_track_files
+from trackflow.sources.track_files import body_lines, scan_track_files
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +56,5 @@ def incremental_users_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_cohort_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose cohort month moves earlier once the landing files are loaded."""
     configure(spark)
-    new_points = points_of(parse_landing(load_track_files(spark, data_dir)))
+    new_points = points_of(body_lines(scan_track_files(load_track_files(spark, data_dir))))
     return incremental.late_file_cohort_changes(load_raw_points(spark, data_dir), new_points)

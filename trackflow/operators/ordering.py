@@ -104,6 +104,8 @@ def hot_keys(points: DataFrame, keys: list[str], hot_points: int) -> DataFrame:
     )
 
 
+BROADCAST_KEYS = 100_000  # a longer list of hot keys is joined by a shuffle
+
 # Hot keys found per (session, plan, key, threshold). Both paths give the same
 # result, so an entry that no longer matches changed data can only change how
 # the work is spread, never the answer.
@@ -133,7 +135,9 @@ def split_hot(
     if not found:
         return points, None
     schema = points.select(*keys).schema
-    hot = F.broadcast(points.sparkSession.createDataFrame(found, schema))
+    hot = points.sparkSession.createDataFrame(found, schema)
+    if len(found) <= BROADCAST_KEYS:
+        hot = F.broadcast(hot)
     cols = points.columns
     ordinary = points.join(hot, keys, "left_anti").select(*cols)
     heavy = points.join(hot, keys, "left_semi").select(*cols)
