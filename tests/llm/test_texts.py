@@ -22,6 +22,8 @@ from trackflow.llm.toxicity_chain import fit_chain
         ("<table><tr><td>a<br>b<td>c</table>", "a  c\nb"),
         ("<div hidden>no</div><div style='display: none'>no<p>no</div><span>yes</span>", "yes"),
         ("<head><title>no</title></head><body><script>'</p>' no</script>yes<noscript>no</noscript>", "yes"),
+        ("<html><head><title>no</title><p>Text", "Text"),
+        ("<head>\n<meta charset=utf-8><noscript><p>no</noscript><style>no</style>\nText <b>on</b>", "Text on"),
         ("<pre>a\n  b</pre>c<br>d", "a\n  b\n\nc\nd"),
         ("x &lt;b&gt; &amp;amp; <!-- no --> y", "x <b> &amp; y"),
         ("<div>a</div></p></table><b>b</b> <i>c", "a\nb c"),

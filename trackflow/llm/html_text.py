@@ -30,6 +30,8 @@ UNSEEN = {"head", "script", "style", "template", "title", "iframe", "noframes",
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "section", "article", "header", "footer", "main", "nav", "aside", "form",
                    "fieldset", "address", "li", "dt", "dd", "figcaption", "details", "summary", "caption", "center"}
+#: What can stand in the head; any other start tag, or text, ends it.
+HEAD_CONTENT = {"meta", "link", "title", "style", "script", "base", "noscript", "noframes", "template"}
 #: Open elements that a start tag closes, and those that it can't reach beyond.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -158,14 +160,22 @@ def _imply(stack: list[Element], closed: set[str], walls: set[str]) -> None:
         _close(stack)
 
 
+def _end_head(stack: list[Element]) -> None:
+    """Close a head that its page leaves open where the body begins."""
+    while stack[-1].tag == "head":
+        _close(stack)
+
+
 def visible_text(html: str) -> str:
     """The page's visible text with its block spacing, lists and tables."""
     stack, at, end = [Element("root")], 0, len(html)
     while at < end:
         found = _MARKUP.search(html, at)
-        text = html[at : found.start() if found else end]
+        text = unescape(html[at : found.start() if found else end])
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            _end_head(stack)
         if text and not stack[-1].hidden:
-            stack[-1].content.append(unescape(text))
+            stack[-1].content.append(text)
         if not found:
             break
         at = found.end()
@@ -178,6 +188,8 @@ def visible_text(html: str) -> str:
                     _close(stack)
                 _close(stack)
             continue
+        if tag not in HEAD_CONTENT:
+            _end_head(stack)
         if tag in IMPLIED:
             _imply(stack, *IMPLIED[tag])
         if tag in BLOCKS:
