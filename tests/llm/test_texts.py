@@ -118,6 +118,31 @@ def test_later_runs_of_lines_are_deleted(spark, odd_documents):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def _without_repeats(texts):
+    """Lines left when each three that stood somewhere before are deleted."""
+    seen, left = set(), []
+    for lines in texts:
+        gone = set()
+        for k in range(len(lines) - 2):
+            if lines[k : k + 3] in seen:
+                gone |= {k, k + 1, k + 2}
+            seen.add(lines[k : k + 3])
+        left.append("\n".join(x for k, x in enumerate(lines) if k not in gone))
+    return left
+
+
+def test_runs_are_found_where_their_first_lines_stood_elsewhere_before(spark):
+    source = random.Random(7)
+    texts = []
+    for k in range(40):  # two lines stand before another third line, then twice before the same
+        a, b, x, c = (f"{name}{k}" for name in "abxc")
+        texts += [(a, b, x), (a, b, c), (a, b, c)]
+    texts += [tuple(source.choices("pqrst", k=source.randint(1, 12))) for _ in range(60)]
+    docs = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.lines.text for r in remove_repeated_lines(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == _without_repeats(texts)
+
+
 def test_chunks_cover_the_text_and_survive_insertions(prose):
     text = prose(1, 500).encode()
     starts, ends, digests = chunks(text)

@@ -1,10 +1,9 @@
-"""Repeated runs of lines, found by winnowing.
+"""Repeated runs of lines, found by the hashes of every few neighbouring lines.
 
-The hashes of every pair of neighbouring lines form a sequence; the smallest in
-each window of it are the document's fingerprints. Any run of lines as long as
-pair and window together has one in every document that contains it. A
-fingerprint is matched with its first place in the corpus, the match is extended
-line by line both ways, and the later of the two runs is deleted.
+Every run of as many lines as the shortest that is deleted is a fingerprint. It is
+matched with its first place in the corpus, the match is extended line by line both
+ways, and the later of the two runs is deleted. Winnowing would keep only some of
+the fingerprints, but is sure to find only runs longer than they are.
 """
 
 from __future__ import annotations
@@ -19,16 +18,12 @@ MIN_LINES = 3  # shortest run that is deleted, and that is sure to be found
 
 
 def fingerprints(hashes: Column) -> Column:
-    """(pair hash, position) of the window minima in an array of line hashes."""
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.size(hashes) - 2),
-        lambda i: F.struct(F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1)).alias("pair"), i.alias("at")),
+    """(run hash, position) of every MIN_LINES neighbours in an array of line hashes."""
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - MIN_LINES),
+        lambda i: F.struct(F.xxhash64(*(F.get(hashes, i + k) for k in range(MIN_LINES))).alias("run"), i.alias("at")),
     )
-    window = MIN_LINES - 1
-    minima = F.transform(
-        F.sequence(F.lit(1), F.size(hashes) - window), lambda i: F.array_min(F.slice(pairs, i, F.lit(window)))
-    )
-    return F.when(F.size(hashes) >= MIN_LINES, F.array_distinct(minima))
+    return F.when(F.size(hashes) >= MIN_LINES, runs)
 
 
 def extend(own: np.ndarray, other: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -77,11 +72,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "line-hashes",
     )
     places = table.select("doc", F.explode(fingerprints(F.col("hashes"))).alias("print")).select(
-        F.col("print.pair").alias("pair"), F.struct("doc", "print.at").alias("place")
+        F.col("print.run").alias("run"), F.struct("doc", "print.at").alias("place")
     )
-    first = places.groupBy("pair").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = places.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     matches = (
-        places.join(first, "pair")
+        places.join(first, "run")
         .where("place != first")
         .groupBy(F.col("place.doc").alias("doc"), F.col("first.doc").alias("first"))
         .agg(F.collect_list(F.struct(F.col("place.at").alias("at"), F.col("first.at").alias("first_at"))).alias("matches"))
