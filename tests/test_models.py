@@ -1,7 +1,9 @@
 """k-means laws, travel-mode classifier quality, and route-shape grouping."""
 
 import datetime as dt
+import math
 import os
+import random
 
 import pytest
 
@@ -82,3 +84,18 @@ def test_routes_that_part_near_the_end_differ(spark):
     rows += track("e", [line[0], line[9], line[10]]) + track("f", [line[0], line[9], line[10]])
     routes = route_shape_clusters(stage_points(spark.createDataFrame(rows, RAW_POINTS))).collect()
     assert [(r.activities, r.shape.count(">")) for r in routes] == [(2, 4)]
+
+
+def test_recordings_of_one_road_with_noise_are_one_route(spark):
+    # Made-up roads, each recorded twice with every point 50 m off in some direction.
+    source, rows = random.Random(4), []
+    for road in range(40):
+        lat, lon = 30 + road * 0.5 + source.random() / 100, 100 + source.random() / 100
+        for user in "ab":
+            for i in range(18):
+                turn = source.uniform(0, 2 * math.pi)
+                north, east = 50 / 111_195 * math.sin(turn), 50 / 111_195 * math.cos(turn)
+                at = dt.datetime(2010, 1, 1, 8) + dt.timedelta(minutes=i)
+                rows.append((user, str(road), lat + i * 0.006 + north, lon + i * 0.006 + east / math.cos(math.radians(lat)), 0.0, at))
+    routes = route_shape_clusters(stage_points(spark.createDataFrame(rows, RAW_POINTS))).collect()
+    assert [(r.activities, r.users) for r in routes] == [(2, 2)] * 40

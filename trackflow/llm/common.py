@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.config import new_run_dir, table_path
+from trackflow.config import table_path
+from trackflow.operators.components import connected_components, stored
+
+__all__ = ["WORD", "connected_components", "free_name", "load", "stored"]
 
 #: Java and Python pattern of a word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,64 +25,3 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
-
-
-def stored(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
-    """The same rows, written to the cluster's shared folder and read back.
-
-    It cuts the lineage: an executor lost later costs a read of these files, not
-    a second run of the steps before. Narrow rows, a few numbers each, are written
-    by no more than two tasks per core.
-    """
-    spark = df.sparkSession
-    if narrow:
-        df = df.coalesce(2 * spark.sparkContext.defaultParallelism)
-    path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Nodes of an undirected graph with the smallest node each can reach.
-
-    links has the long columns a and b. Each pass hangs every node's larger
-    neighbours, then its smaller ones, on the smallest of them, until only stars
-    are left; the passes grow with the logarithm of the longest path. Returns
-    node and component for each node that has a link to another.
-    """
-    edges = stored(
-        links.where("a != b")
-        .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
-        .distinct(),
-        "links",
-        narrow=True,
-    )
-
-    def state(rows: DataFrame):
-        found = F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))
-        return rows.agg(F.count("*"), found).first()
-
-    before = state(edges)
-    while True:
-        both = edges.union(edges.select("component", "node"))
-        least = both.groupBy("node").agg(F.min("component").alias("least"))
-        large = (
-            both.where("component > node")
-            .join(least, "node")
-            .select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
-            .distinct()
-        )
-        large = stored(large, "large-star", narrow=True)
-        least = large.groupBy("node").agg(F.min("component").alias("least"))
-        small = large.join(least, "node").where("component != least")
-        edges = stored(
-            small.select(F.col("component").alias("node"), F.col("least").alias("component"))
-            .union(least)
-            .distinct(),
-            "small-star",
-            narrow=True,
-        )
-        after = state(edges)
-        if after == before:
-            return edges
-        before = after
