@@ -7,7 +7,7 @@ import numpy as np
 
 from trackflow.llm.common import connected_components
 from trackflow.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates, grow_directory
-from trackflow.llm.near_duplicates import bit_sketch, drop_near_duplicates, near_duplicates
+from trackflow.llm.near_duplicates import HALVES, bit_sketch, drop_near_duplicates, half_keys, near_duplicates
 
 
 def _same(text):
@@ -104,6 +104,15 @@ def test_near_duplicates_match_brute_force(spark, odd_documents, prose):
     assert _found(near_duplicates(docs, min_percent=85)) == _brute_force(docs.collect(), 85)
 
 
+def test_sets_that_are_near_enough_hardly_ever_miss_each_other():
+    random, missed = np.random.default_rng(8), 0
+    for _ in range(4000):  # 80 of 100 shingles are shared
+        pool = random.integers(0, 2**63, 100, dtype=np.uint64)
+        same = half_keys(pool[:90]) == half_keys(np.concatenate([pool[:80], pool[90:]]))
+        missed += not (same[:HALVES].any() and same[HALVES:].any())
+    assert missed <= 6  # 1.5 are expected
+
+
 def test_sketches_never_differ_more_than_their_sets():
     random = np.random.default_rng(5)
     for size in (1, 40, 3000):

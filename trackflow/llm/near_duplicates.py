@@ -2,8 +2,10 @@
 
 A table key usually joins several minhashes, and many tables each need their
 own. Here two small collections of half keys are computed, and each table's key
-is a pair with one half from either: 8 and 8 halves of 3 minhashes give 64
-tables of 6 for 48 minhashes instead of 384. Documents with equal shingle sets
+is a pair with one half from either: 12 and 12 halves of 3 minhashes give 144
+tables of 6 for 72 minhashes instead of 864. A pair of sets meets in no table, so
+that its link is lost, once in 2,700 pairs that are 80 % equal, once in 46,000 at
+85 % and less than once in a million at 90 %. Documents with equal shingle sets
 are one class from the start, so copies cost nothing further. A bit sketch of
 each set rules out most candidates that are too far apart, and never one that is
 near enough; the others are compared on their full shingle sets.
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from trackflow.llm.common import connected_components, free_name, stored
 from trackflow.llm.wordhash import mix, shingle_set
 
-HALVES = 8  # half keys in each of the two collections; the tables are their pairs
+HALVES = 12  # half keys in each of the two collections; the tables are their pairs
 HASHES = 3  # minhashes in a half key
 SKETCH_LONGS = 16  # 64-bit numbers in the bit sketch of a set
 
