@@ -14,6 +14,7 @@ from trackflow.llm.html_text import extract_text
 from trackflow.llm.line_quality import judge_lines
 from trackflow.llm.line_runs import remove_repeated_lines
 from trackflow.llm.near_duplicates import near_duplicates
+from trackflow.llm.pivot_search import nearest_by_pivots
 from trackflow.llm.range_sharding import assign_shards
 from trackflow.llm.retrieval_packing import pack_by_retrieval
 from trackflow.llm.source_mixing import cycle_weights, mix_plan
@@ -113,3 +114,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy that stays of every document's text."""
     return exact_duplicates(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return nearest_by_pivots(load(spark, data_dir, "embeddings"), "vec_id % 50 = 0")
