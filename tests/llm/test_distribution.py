@@ -103,6 +103,9 @@ class _Ranked:
     def neighbours(self, seed):
         return self.scores
 
+    def forget_used(self, free):
+        pass
+
 
 def test_windows_take_the_best_neighbours_and_stay_full():
     pieces = list(fill_windows(_Ranked([1, 2, 9, 3]), [4, 5, 3, 30], window=10, used=0))

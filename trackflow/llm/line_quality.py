@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ _BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 _SYMBOL_BYTES = np.isin(np.arange(256), list(_SYMBOLS.encode()))
+TEXTS_AT_ONCE = 256
 #: Words of a line up to which a boilerplate phrase condemns it.
 BOILERPLATE_WORDS = 25
 
@@ -114,14 +116,17 @@ def judge_lines(
     table gives an empty one. The column gets underscores if docs has its name.
     """
     fields = _COUNTS + (", clean_text string" if with_text else "")
-    names = [field.split()[0] for field in fields.split(",")]
-
-    @F.pandas_udf(fields)
-    def judged(texts):  # a Series of texts gives a frame of these columns
-        import pandas as pd
-
-        rows = [examine(t or "", max_lost_percent) for t in texts]
-        return pd.DataFrame(rows, columns=names)
+    types = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string()}
+    result = pa.struct([(name, types[kind]) for name, kind in map(str.split, fields.split(","))])
+
+    @F.arrow_udf(fields)
+    def judged(texts: pa.Array) -> pa.Array:
+        # Few texts at a time: a worker then holds little beside the batch itself.
+        parts = [
+            pa.array([examine(t or "", max_lost_percent) for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()], result)
+            for at in range(0, len(texts), TEXTS_AT_ONCE)
+        ]
+        return pa.concat_arrays(parts) if parts else pa.array([], result)
 
     return docs.withColumn(free_name(docs, "quality"), judged(F.col(text_col)))
 

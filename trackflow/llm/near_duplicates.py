@@ -115,14 +115,22 @@ def _verifier(words: int, min_percent: int):
 
 
 def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """Key and class for each table bucket that at least two classes share."""
+    """Key and class for each table bucket that at least two classes share.
+
+    Only a class whose half keys are both shared can share a table's key, so the
+    other half keys go first: most texts are alone with theirs and form no keys.
+    """
+
+    def shared(entries: DataFrame, *key: str) -> DataFrame:
+        return entries.join(entries.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n"), list(key))
+
+    halves = shared(classes.select("class", F.posexplode("halves").alias("place", "half")), "place", "half")
+    sides = halves.groupBy("class").agg(F.collect_list(F.struct("place", "half")).alias("h"))
     keys = F.expr(
-        f"flatten(transform(sequence(0, {HALVES - 1}), i -> transform(sequence(0, {HALVES - 1}),"
-        f" j -> xxhash64(i, j, halves[i], halves[{HALVES} + j]))))"
+        f"flatten(transform(filter(h, x -> x.place < {HALVES}), x ->"
+        f" transform(filter(h, y -> y.place >= {HALVES}), y -> xxhash64(x.place, y.place, x.half, y.half))))"
     )
-    entries = classes.select("class", F.explode(keys).alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return entries.join(shared, "key")
+    return shared(stored(sides.select("class", F.explode(keys).alias("key")), "table-keys"), "key")
 
 
 def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -> DataFrame:
