@@ -12,12 +12,12 @@ def stored(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
     """The same rows, written to the cluster's shared folder and read back.
 
     It cuts the lineage: an executor lost later costs a read of these files, not
-    a second run of the steps before. Narrow rows, a few numbers each, are written
-    by no more than two tasks per core.
+    a second run of the steps before. Narrow rows, a few numbers each, are gathered
+    into files sized by their data, which doesn't slow the steps before the write.
     """
     spark = df.sparkSession
     if narrow:
-        df = df.coalesce(2 * spark.sparkContext.defaultParallelism)
+        df = df.hint("rebalance")
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
