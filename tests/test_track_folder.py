@@ -4,11 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from trackflow.schemas import RAW_COLUMNS
+from tests.compare import spark_rows
+from trackflow.schemas import RAW_COLUMNS, TRACK_FILES
 from trackflow.sources import track_files as tf
 from trackflow.sources.tables import load_raw_points
+from trackflow.sources.track_folder import load_track_folder, read_folder_lines
 from trackflow.streaming import ingest
 
 # A made-up six-line header in the usual shape of track exports.
@@ -49,7 +52,7 @@ def test_points_survive_round_trip_through_files(spark, sf0001):
     n_files = _render(root, rows, "\r\n")
     with open(os.path.join(root, "Data", "labels.txt"), "w") as fh:
         fh.write("not a track\n")
-    files = tf.scan_track_files(tf.read_track_folder(spark, root))
+    files = tf.with_ids(read_folder_lines(spark, root))
     assert files.count() == n_files
     back = tf.parse_track_points(files).select(*RAW_COLUMNS).collect()
     assert sorted(map(tuple, back)) == sorted(map(tuple, rows))
@@ -66,7 +69,7 @@ def test_folder_paths_are_relative_and_decoded(spark):
     os.makedirs(folder)
     with open(os.path.join(folder, "a b+c.plt"), "w") as fh:
         fh.write(HEADER + "40.0,116.3,0,1,0,2008-10-23,02:53:04\n")
-    row = tf.scan_track_files(tf.read_track_folder(spark, root)).first()
+    row = tf.with_ids(read_folder_lines(spark, root)).first()
     assert (row.path, row.user_id, row.activity_id) == ("Data/007/Trajectory/a b+c.plt", "007", "a b+c")
 
 
@@ -81,18 +84,35 @@ def test_stream_over_plain_files(spark, sf0001):
     assert sorted(map(tuple, back)) == sorted(map(tuple, rows))
 
 
-def test_line_mode_reader_matches_whole_file_parse_even_when_files_split(spark, sf0001):
-    rows = _sample(spark, sf0001)
+@pytest.mark.parametrize("block_bytes", [7, 64, 8_000_000])
+def test_rows_do_not_depend_on_the_size_of_blocks(spark, block_bytes):
+    """Made-up files whose lines, ends and names are awkward, read in blocks down to 7 bytes."""
+    point = "40.0,116.3,0,1,0,2008-10-23,02:53:{:02d}"
+    points = [point.format(k) for k in range(9)]
+    header = ["\ufeffé", "", points[0], "", "x" * 40, points[1]]  # two lines of it look like points
+    files = {
+        "Data/7/T/lf.plt": "\n".join(header + points) + "\n",
+        "Data/7/T/crlf.plt": "\r\n".join(header + points + ["", ""]),
+        "Data/7/T/cr.plt": "\r".join(header + points),
+        "Data/7/T/mixed.plt": "\r\n".join(header) + "\n\r" + "\r".join(points) + "\r\n\n",
+        "Data/7/_hidden/_a.plt": "\n".join(header + points[:2]),
+        "Data/7/.b.plt": "\n".join(header + points[2:3]),
+        "Data/_top.plt": "\n".join(header + points[3:5]),
+        "Data/7/T/short.plt": "one\ntwo",
+        "Data/7/T/empty.plt": "",
+        "Data/7/T/labels.txt": "\n".join(header + points),
+        "other.plt": "\n".join(header + points),
+    }
     root = tempfile.mkdtemp(prefix="trackflow-plt-")
-    _render(root, rows, "\n")
-    whole = tf.parse_track_points(tf.scan_track_files(tf.read_track_folder(spark, root)))
-    want = sorted(map(tuple, whole.drop("line_no").collect()))
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
-        lines = tf.read_track_points_by_line(spark, root)
-        assert lines.rdd.getNumPartitions() > 3
-        got = sorted(map(tuple, lines.collect()))
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert got == want
+    for path, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
+        with open(os.path.join(root, path), "w", newline="", encoding="utf-8") as file:
+            file.write(text)
+    table = spark.createDataFrame([(p, 1, None, 0, text) for p, text in files.items()], TRACK_FILES)
+    want = spark_rows(tf.parse_track_points(tf.scan_track_files(table)))
+    assert len(want) == 9 * 4 + 2 + 1 + 2
+    assert spark_rows(load_track_folder(spark, root, block_bytes)) == want
+
+
+def test_an_empty_folder_has_no_points(spark):
+    assert load_track_folder(spark, tempfile.mkdtemp(prefix="trackflow-plt-")).isEmpty()

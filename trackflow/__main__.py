@@ -19,10 +19,9 @@ from pyspark.sql import SparkSession
 
 from trackflow.config import configure
 from trackflow.jobs import analytics, landing, marts, stores, streams
-from trackflow.plans.ingest import ingest_track_files
+from trackflow.plans.ingest import ingest_track_files, ingest_track_folder
 from trackflow.plans.marts import build_marts
 from trackflow.sources.tables import read_raw_points, read_track_files
-from trackflow.sources.track_files import read_track_folder
 from trackflow.streaming.ingest import start_track_stream
 
 JOB_MODULES = [marts, landing, analytics, stores, streams]
@@ -79,8 +78,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "build-marts":
         build_marts(spark, read_raw_points(spark, args.raw), args.target).show()
     elif args.command == "ingest":
-        files = read_track_folder(spark, args.landing) if args.plain_files else read_track_files(spark, args.landing)
-        ingest_track_files(spark, files, args.raw_table, args.quarantine)
+        if args.plain_files:
+            ingest_track_folder(spark, args.landing, args.raw_table, args.quarantine)
+        else:
+            ingest_track_files(spark, read_track_files(spark, args.landing), args.raw_table, args.quarantine)
     elif args.command == "stream":
         query = start_track_stream(
             spark,

@@ -15,6 +15,7 @@ from trackflow.operators.users import users as build_users
 from trackflow.plans import incremental
 from trackflow.plans import marts as mart_plans
 from trackflow.plans.ingest import parse_landing, points_of
+from trackflow.plans.parallel_loads import load_in_parallel
 from trackflow.sources.tables import load_raw_points, load_track_files
 from trackflow.sources.track_files import body_lines, scan_track_files
 
@@ -58,3 +59,9 @@ def late_file_cohort_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     new_points = points_of(body_lines(scan_track_files(load_track_files(spark, data_dir))))
     return incremental.late_file_cohort_changes(load_raw_points(spark, data_dir), new_points)
+
+
+def parallel_track_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table that ten loads fill at the same time with the landing track files."""
+    configure(spark)
+    return load_in_parallel(spark, load_track_files(spark, data_dir), new_run_dir(spark, "parallel-loads"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trackflow.plans import storage
 from trackflow.schemas import RAW_COLUMNS, RAW_POINTS, RAW_REQUIRED, REJECT_COLUMNS
-from trackflow.sources.track_files import body_lines, scan_track_files
+from trackflow.sources.track_files import body_lines, scan_track_files, with_ids
+from trackflow.sources.track_folder import read_folder_lines
 
 RAW_PARTITIONS = [storage.BUCKET_COLUMN]
 
@@ -65,8 +66,17 @@ def ingest_track_files(spark: SparkSession, landing: DataFrame, raw_table: str,
     track files are ignored; bad lines go to the quarantine table. Returns the
     raw table after the load.
     """
+    return _append_lines(spark, parse_landing(landing), raw_table, quarantine)
+
+
+def ingest_track_folder(spark: SparkSession, root: str, raw_table: str, quarantine: str) -> DataFrame:
+    """Append the points of every track file in a folder, as ingest_track_files does."""
+    lines = storage.materialise(body_lines(with_ids(read_folder_lines(spark, root))))
+    return _append_lines(spark, lines, raw_table, quarantine)
+
+
+def _append_lines(spark: SparkSession, lines: DataFrame, raw_table: str, quarantine: str) -> DataFrame:
     ensure_raw_table(spark, raw_table)
-    lines = parse_landing(landing)
     write_quarantine(rejects_of(lines), quarantine)
     append_points(points_of(lines), raw_table)
     return read_raw_table(spark, raw_table)

@@ -48,18 +48,6 @@ def _folder_rows(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_track_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Track files stored as files under root, shaped like the landing table.
-
-    Each .plt file is read whole (one row per file, so lines can be numbered
-    by position); path is relative to root, and the modification time serves
-    as upload time and generation. Spark's file listing skips names that
-    start with '_' or '.'.
-    """
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.plt")
-    return _folder_rows(files, root)
-
-
 def read_track_folder_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Track files arriving under root, as a stream shaped like the landing table."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.plt")
@@ -68,33 +56,6 @@ def read_track_folder_stream(spark: SparkSession, root: str, max_files_per_trigg
     return _folder_rows(reader.text(root, wholetext=True), root)
 
 
-def read_track_points_by_line(spark: SparkSession, root: str) -> DataFrame:
-    """Points of .plt files under root, read line by line for files too big to hold whole.
-
-    Lines are read with splittable text input, so one file can span many
-    tasks. Without positions, headers are dropped by shape: a line that is not
-    a valid point is skipped, and a header line that happens to look like a
-    point is kept. Lines carry no line number. Output: path, user_id,
-    activity_id and the raw point columns.
-    """
-    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.plt")
-    files = lines.select(
-        relative_path(F.col("_metadata").getField("file_path"), root).alias("path"),
-        F.col("value").alias("line"),
-    ).where(is_track_path(F.col("path")))
-    return _parse_lines(
-        files.select(
-            "path",
-            user_from_path(F.col("path")).alias("user_id"),
-            activity_from_path(F.col("path")).alias("activity_id"),
-            "line",
-            F.split(strip_text(F.col("line")), ",").alias("f"),
-        )
-    ).where(F.col("reason").isNull()).select(
-        "path", "user_id", "activity_id", "latitude", "longitude", "altitude_ft", "timestamp"
-    )
-
-
 def export_track_table(table: DataFrame, path: str) -> None:
     """Write the track table as CSV files with a header line."""
     table.write.mode("overwrite").option("header", True).csv(path)
@@ -155,9 +116,19 @@ def _number(field: Column) -> Column:
     return F.when(bare.rlike(NAN_PATTERN), F.lit(float("nan"))).otherwise(bare.try_cast("double"))
 
 
+def with_ids(files: DataFrame) -> DataFrame:
+    """The track files among the files, with the user and activity each belongs to."""
+    return files.where(is_track_path(F.col("path"))).select(
+        "*", user_from_path(F.col("path")).alias("user_id"), activity_from_path(F.col("path")).alias("activity_id")
+    )
+
+
 def body_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every body line of every file, with its parse outcome.
 
+    A file may come in several rows, each with some of its lines as content and
+    the number of lines before them as lines_before.
+
     Output: path, user_id, activity_id, line_no (1-based after the header),
     line (as read, without its line end), the parsed point columns and
     ``reason``, which is NULL for a point and otherwise the first of
@@ -171,13 +142,18 @@ def body_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         split_lines(F.col("content")),
         lambda l: F.struct(l.alias("line"), F.split(strip_text(l), ",").alias("f")),
     )
+    before = ("lines_before",) if "lines_before" in files.columns else ()
     exploded = files.select(
         "path",
         "user_id",
         "activity_id",
         *carry,
+        *before,
         F.posexplode(lines).alias("pos", "l"),
-    ).where(F.col("pos") >= HEADER_LINES)
+    )
+    if before:
+        exploded = exploded.withColumn("pos", F.col("pos") + F.col("lines_before"))
+    exploded = exploded.where(F.col("pos") >= HEADER_LINES)
     parts = exploded.select(
         "path",
         "user_id",
