@@ -18,13 +18,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from trackflow.config import configure
-from trackflow.jobs import analytics, landing, marts, stores, streams
+from trackflow.jobs import analytics, landing, marts, recordings, stores, streams
 from trackflow.plans.ingest import ingest_track_files, ingest_track_folder
 from trackflow.plans.marts import build_marts
 from trackflow.sources.tables import read_raw_points, read_track_files
 from trackflow.streaming.ingest import start_track_stream
 
-JOB_MODULES = [marts, landing, analytics, stores, streams]
+JOB_MODULES = [marts, landing, analytics, recordings, stores, streams]
 
 
 def available_jobs() -> dict:

@@ -39,3 +39,6 @@ SELECT 'activities' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ac
 UNION ALL SELECT 'users', count(*) FROM users
 UNION ALL SELECT 'retention', count(*) FROM retention
 UNION ALL SELECT 'retention_matrix', count(DISTINCT cohort_month) FROM retention"""
+
+PARALLEL_TRACK_LOADS_SQL = with_ctes(LANDING_CTES) + """
+SELECT user_id, activity_id, latitude, longitude, altitude_ft, "timestamp" FROM points"""

@@ -42,3 +42,8 @@ def load_track_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_mode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """mode_labels of a data folder."""
     return read_mode_labels(spark, table_path(data_dir, "mode_labels"))
+
+
+def load_day_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """day_points of a data folder: all-day recordings, shaped like raw_points."""
+    return read_raw_points(spark, table_path(data_dir, "day_points"))
