@@ -128,7 +128,8 @@ def judge_lines(
         ]
         return pa.concat_arrays(parts) if parts else pa.array([], result)
 
-    return docs.withColumn(free_name(docs, "quality"), judged(F.col(text_col)))
+    # Otherwise a filter on the verdict makes Spark judge every text twice.
+    return docs.withColumn(free_name(docs, "quality"), judged.asNondeterministic()(F.col(text_col)))
 
 
 def clean_lines(docs: DataFrame, text_col: str = "text", max_lost_percent: int = 40) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 from trackflow.llm.common import WORD
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 700_000
+CACHED_WORDS = 150_000
 
 # str.split() also splits at these, which tokenizers take for symbols.
 _SEPARATOR_SYMBOLS = re.compile("[\x1c-\x1f]")
