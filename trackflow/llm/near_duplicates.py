@@ -130,7 +130,7 @@ def _shared_buckets(classes: DataFrame) -> DataFrame:
         f"flatten(transform(filter(h, x -> x.place < {HALVES}), x ->"
         f" transform(filter(h, y -> y.place >= {HALVES}), y -> xxhash64(x.place, y.place, x.half, y.half))))"
     )
-    return shared(stored(sides.select("class", F.explode(keys).alias("key")), "table-keys"), "key")
+    return shared(stored(sides, "shared-halves").select("class", F.explode(keys).alias("key")), "key")
 
 
 def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -> DataFrame:
@@ -144,7 +144,7 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
     proportion to its size, yet no pair of a bucket that could join two components
     is left out. Buckets prefer the same hubs, so that few pairs meet twice.
     """
-    members = stored(_shared_buckets(classes), "buckets", narrow=True)
+    members = stored(_shared_buckets(classes), "buckets")
     wanted = members.select("class").distinct().join(classes, "class")
     same = F.col("d.id").eqNullSafe(F.col("w.rep.id")) & (F.col("d.text_hash") == F.col("w.rep.text_hash"))
     texts = stored(
@@ -174,7 +174,7 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
         )
         share = (F.col("turn") / 2.0**64 + 0.5) * F.col("n")
         hubs = labelled.join(open_buckets, "key").where((F.col("turn") == F.col("first")) | (share < hubs_wanted - 1))
-        hubs = stored(hubs.select("key", "class", "component", "n_shingles", "bits"), "hubs", narrow=True)
+        hubs = stored(hubs.select("key", "class", "component", "n_shingles", "bits"), "hubs")
         if hubs.isEmpty():
             return labels
         near = (
@@ -204,7 +204,6 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, min_percent: int) -
                 hubs.select("key", "class"), ["key", "class"], "left_anti"
             ),
             "open-buckets",
-            narrow=True,
         )
         hubs_wanted *= 16
 
