@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from trackflow.config import new_run_dir
 
 
-def stored(df: DataFrame, purpose: str, narrow: bool = False) -> DataFrame:
+def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The same rows, written to the cluster's shared folder and read back.
 
     It cuts the lineage: an executor lost later costs a read of these files, not
-    a second run of the steps before. Narrow rows, a few numbers each, are gathered
-    into files sized by their data, which doesn't slow the steps before the write.
+    a second run of the steps before. Adaptive execution sizes
+    the files by their data.
     """
     spark = df.sparkSession
-    if narrow:
-        df = df.hint("rebalance")
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -36,7 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
         .distinct(),
         "links",
-        narrow=True,
     )
 
     def state(rows: DataFrame):
@@ -53,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("component").alias("node"), F.least("node", "least").alias("component"))
             .distinct()
         )
-        large = stored(large, "large-star", narrow=True)
+        large = stored(large, "large-star")
         least = large.groupBy("node").agg(F.min("component").alias("least"))
         small = large.join(least, "node").where("component != least")
         edges = stored(
@@ -61,7 +58,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .union(least)
             .distinct(),
             "small-star",
-            narrow=True,
         )
         after = state(edges)
         if after == before:
