@@ -84,6 +84,22 @@ def test_replayed_batch_adds_nothing(spark, folders):
     assert ingest.streamed_points(spark, sink).count() == 2
 
 
+@pytest.mark.parametrize("order", [(1, 2, 3), (3, 2, 1), (2, 3, 1)])
+def test_the_first_generation_counts_in_any_order_of_arrival(spark, folders, order):
+    """Made-up versions of one track: the first has no good line for the third's activity."""
+    sink = f"{folders[1]}/sink"
+    versions = {1: A1, 2: A2, 3: B1 + "worse\n"}
+    for batch, generation in enumerate(order):
+        rows = [_notice("Data/001/T/a.plt", generation, versions[generation]), _notice("Data/002/T/b.plt", generation, "bad\n" if generation == 1 else C1)]
+        ingest.load_batch(spark, spark.createDataFrame(rows, TRACK_FILES), batch, sink, rollup=True)
+    points = ingest.streamed_points(spark, sink)
+    assert sorted(r.latitude for r in points.collect()) == [40.0, 40.01]
+    rejects = ingest.streamed_rejects(spark, sink).collect()
+    assert sorted((r.path, r.line_no) for r in rejects) == [("Data/001/T/a.plt", 3), ("Data/002/T/b.plt", 1)]
+    rolled = ingest.streamed_activities(spark, sink).collect()
+    assert [(r.user_id, r.total_gps_points) for r in rolled] == [("001", 2)]
+
+
 @pytest.mark.parametrize(
     "name,sql",
     [("ingest_track_stream", streams_sql.INGEST_TRACK_STREAM_SQL),
