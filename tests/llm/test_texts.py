@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -189,3 +190,26 @@ def test_chain_learns_and_judges_held_out_documents(spark, odd_documents, prose)
     assert chain.predict(docs.limit(0)).count() == 0
     untrained = fit_chain(docs, known.limit(0), ["loud", "rude"]).predict(docs.limit(1)).first()
     assert untrained.toxicity.p_rude == 0.5
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<table><form><tr><td>Name<td>x</form></table>", "Name  x"),
+        ("<table><tr><form><td>a</td><td>b</td></form></tr><tr><td>cc<td>d</table>", "a   b\ncc  d"),
+        ("<div><table><tr><td>a</div><td>b<tr><td>cc<td>d</table>e</div>", "a   b\ncc  d\n\ne"),
+        ("<p title=it's>Hello</p><p>don't</p><p>World</p>", "Hello\n\ndon't\n\nWorld"),
+        ("<a title='1 > 0' href = \"x>y\">link</a>", "link"),
+        ("<table><tr><td colspan=2>a<td>b<tr><td>1<td>2<td>3</table>", "a     b\n1  2  3"),
+        ("<div><td>a</td><td>b</td></div>", "a\nb"),
+        ("x <!-- never closed <p>y", "x"),
+    ],
+)
+def test_misplaced_markup_loses_no_text(page, text):
+    assert visible_text(page) == text
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.perf_counter()
+    assert visible_text("<a b " * 200_000).count("b") == 200_000
+    assert time.perf_counter() - start < 5

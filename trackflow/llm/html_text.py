@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from trackflow.llm.common import free_name
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    # A quote only opens a value straight after its equals sign.
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'<>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -45,6 +46,8 @@ IMPLIED = {
     "body": ({"head"}, {"html"}),
 }
 IMPLIED["thead"] = IMPLIED["tfoot"] = IMPLIED["tbody"]
+#: Parts of a table, whose end tags reach to the innermost table; others stay in their cell.
+TABLE_PARTS = {"tr", "td", "th", "thead", "tbody", "tfoot", "caption", "colgroup"}
 _NO_PARAGRAPH = ({"p"}, {"td", "th", "li", "button", "table"})
 
 
@@ -88,10 +91,11 @@ def _flow(content: list, preserve: bool = False) -> list[str]:
             inline.append(part)
         else:
             end_line()
-            if part.lines:
+            found = part.lines or (_table([part.cells]) if part.cells else [])  # a row outside any table
+            if found:
                 if (gap or part.spaced) and lines and lines[-1]:
                     lines.append("")
-                lines.extend(part.lines)
+                lines.extend(found)
                 gap = part.spaced
     end_line()
     return lines
@@ -121,12 +125,17 @@ def _close(stack: list[Element]) -> None:
         return
     tag, content = element.tag, element.content
     if tag in ("td", "th"):
-        parent.content.append(Block([], cells=[_flow(content)]))
+        parent.content.append(Block([], cells=[_flow(content)] + [[]] * (element.items - 1)))
     elif tag == "tr":
         cells = [cell for part in content if isinstance(part, Block) and part.cells for cell in part.cells]
         stray = _flow([part for part in content if not (isinstance(part, Block) and part.cells)])
         parent.content.append(Block([], cells=cells + [stray] * bool(stray)))
-    elif tag in ("thead", "tbody", "tfoot", "colgroup"):
+    elif tag in ("thead", "tbody", "tfoot", "colgroup") or (
+        # A form, say, between a table and its rows hands them on.
+        parent.tag in TABLE_PARTS | {"table"} - {"td", "th", "caption"}
+        and tag != "table"
+        and any(isinstance(part, Block) and part.cells for part in content)
+    ):
         parent.content.extend(content)
     elif tag == "table":
         rows = [part.cells for part in content if isinstance(part, Block) and part.cells]
@@ -160,6 +169,20 @@ def _imply(stack: list[Element], closed: set[str], walls: set[str]) -> None:
         _close(stack)
 
 
+def _end_tag(stack: list[Element], tag: str) -> None:
+    """Close the innermost element of the tag, unless a cell or table keeps the end tag inside."""
+    walls = {"table"} if tag in TABLE_PARTS else {"td", "th", "caption"} - {tag}
+    if tag in ("table", "body", "html"):
+        walls = set()
+    for k in range(len(stack) - 1, 0, -1):
+        if stack[k].tag == tag:
+            while len(stack) > k:
+                _close(stack)
+            return
+        if stack[k].tag in walls:
+            return
+
+
 def _end_head(stack: list[Element]) -> None:
     """Close a head that its page leaves open where the body begins."""
     while stack[-1].tag == "head":
@@ -169,8 +192,9 @@ def _end_head(stack: list[Element]) -> None:
 def visible_text(html: str) -> str:
     """The page's visible text with its block spacing, lists and tables."""
     stack, at, end = [Element("root")], 0, len(html)
+    last = html.rfind(">")  # no tag is complete after it
     while at < end:
-        found = _MARKUP.search(html, at)
+        found = _MARKUP.search(html, at) if at <= last or html.find("<!--", at) >= 0 else None
         text = unescape(html[at : found.start() if found else end])
         if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
             _end_head(stack)
@@ -183,10 +207,7 @@ def visible_text(html: str) -> str:
             continue
         tag = found[2].lower()
         if found[1]:
-            if any(e.tag == tag for e in stack[1:]):
-                while stack[-1].tag != tag:
-                    _close(stack)
-                _close(stack)
+            _end_tag(stack, tag)
             continue
         if tag not in HEAD_CONTENT:
             _end_head(stack)
@@ -214,7 +235,10 @@ def visible_text(html: str) -> str:
             elif tag == "img" and given.get("alt"):
                 stack[-1].content.append(unescape(given["alt"]))
             continue
-        start = int(given["start"]) if re.fullmatch(r"\d{1,9}", given.get("start", "")) else 1
+        number = given.get("colspan" if tag in ("td", "th") else "start", "")
+        start = int(number) if re.fullmatch(r"\d{1,9}", number) else 1
+        if tag in ("td", "th"):
+            start = min(max(start, 1), 1000)
         stack.append(Element(tag, hidden, stack[-1].preserve or tag == "pre", start))
         if tag in RAW:
             close = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, at)
