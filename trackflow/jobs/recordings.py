@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackflow.config import configure
-from trackflow.operators import copies, places, reconcile, track_scan
+from trackflow.operators import copies, heatmap, places, reconcile, track_scan
 from trackflow.operators.cleaning import stage_points
 from trackflow.schemas import RAW_COLUMNS
 from trackflow.sources.tables import load_day_points, load_raw_points, load_track_files
@@ -18,6 +18,18 @@ def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_scan.simplified_tracks(stage_points(load_raw_points(spark, data_dir)))
 
 
+def fastest_kilometre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest kilometre of every activity, for personal bests and impossible runs."""
+    configure(spark)
+    return track_scan.fastest_kilometre(stage_points(load_raw_points(spark, data_dir)))
+
+
+def travel_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities and users in every map cell at eleven zoom levels."""
+    configure(spark)
+    return heatmap.travel_heatmap(stage_points(load_raw_points(spark, data_dir)))
+
+
 def travel_diary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays and moves of every all-day recording."""
     configure(spark)

@@ -1,4 +1,4 @@
-"""Work that needs a whole activity in order: stays in recordings, and thinner tracks.
+"""Work that needs a whole activity in order: stays, thinner tracks, fastest stretches.
 
 Points are shuffled once by activity, sorted within their partition and streamed
 to functions over arrays, an activity at a time. An activity is held as three
@@ -81,6 +81,14 @@ def distances_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1)))
 
 
+def jumps(track: Track, max_kph: float) -> np.ndarray:
+    """Which segments are GPS jumps: faster than max_kph, or covering distance in no time."""
+    times, lats, lons = track
+    km = distances_km(lats[:-1], lons[:-1], lats[1:], lons[1:])
+    seconds = np.diff(times // 1_000_000)
+    return np.where(seconds > 0, km * 3.6e9 > max_kph * np.diff(times), km > 0)
+
+
 def find_stays(track: Track, radius_km: float, min_minutes: float) -> list[tuple[int, int]]:
     """First and last point of each stay.
 
@@ -198,3 +206,44 @@ def simplified_tracks(staged: DataFrame, tolerance_m: float = 20.0) -> DataFrame
     return scan_activities(
         staged, kept, "point_no long, activity_timestamp timestamp, latitude_deg double, longitude_deg double"
     )
+
+
+def fastest_stretch(track: Track, length_km: float, max_kph: float) -> tuple[int, int, float] | None:
+    """First point, last point and km of the stretch of length_km or more that takes the
+    least time; of equally fast ones the first to begin. None crosses a jump."""
+    times, lats, lons = track
+    n = len(times)
+    along = np.concatenate([[0.0], np.cumsum(distances_km(lats[:-1], lons[:-1], lats[1:], lons[1:]))])
+    jumped = np.concatenate([[0], np.cumsum(jumps(track, max_kph))])
+    ends = np.searchsorted(along, along + length_km)  # a longer stretch takes no less time
+    starts = np.flatnonzero(ends < n)
+    starts = starts[jumped[ends[starts]] == jumped[starts]]
+    if not len(starts):
+        return None
+    seconds = times // 1_000_000
+    start = int(starts[(seconds[ends[starts]] - seconds[starts]).argmin()])
+    end = int(ends[start])
+    return start, end, float(along[end] - along[start])
+
+
+def fastest_kilometre(staged: DataFrame, length_km: float = 1.0, max_kph: float = 1000.0) -> DataFrame:
+    """The fastest stretch of a kilometre or more within each activity that has one.
+
+    Stretches run from point to point, so they can be a little longer. Those with a
+    segment faster than max_kph don't count.
+    """
+
+    def fastest(track: Track) -> dict[str, np.ndarray]:
+        found = fastest_stretch(track, length_km, max_kph)
+        start, end, km = (np.array([x]) for x in found) if found else (np.empty(0, int), np.empty(0, int), np.empty(0))
+        seconds = track[0][end] // 1_000_000 - track[0][start] // 1_000_000
+        return {
+            "started_at": track[0][start],
+            "seconds": seconds,
+            "distance_km": km,
+            "speed_kph": km / (seconds / 3600),
+        }
+
+    return scan_activities(
+        staged, fastest, "started_at timestamp, seconds long, distance_km double, speed_kph double"
+    )
