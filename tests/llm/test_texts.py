@@ -171,6 +171,26 @@ def test_shared_passages_stay_in_the_first_document_only(spark, odd_documents, p
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_removed_passages_stand_whole_in_one_earlier_document(spark, prose):
+    """Made-up texts put together from shared sentences, so that neighbours come from many documents."""
+    source = random.Random(6)
+    sentences = [prose(2000 + k, 14) for k in range(60)]
+    rows = [(k, " ".join(source.choices(sentences, k=source.randint(1, 12)))) for k in range(150)]
+    rows += [(150 + k, " ".join([prose(5000 + k, 20), rows[k][1], prose(6000 + k, 20)])) for k in range(50)]
+    texts = {k: text.encode() for k, text in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = remove_repeated_passages(docs).collect()
+    removed = 0
+    for r in found:
+        assert all(k < r.doc_id for k in r.dedup.repeats_of)
+        for start, length in r.dedup.spans:
+            removed += 1
+            passage = texts[r.doc_id][start : start + length]
+            assert any(passage in texts[k] for k in r.dedup.repeats_of)
+    assert removed > 150
+    assert all(r.dedup.removed_words for r in found if r.doc_id >= 150 and len(texts[r.doc_id - 150]) > 300)
+
+
 def test_chain_learns_and_judges_held_out_documents(spark, odd_documents, prose):
     # Made-up insults stand for toxic words; all of them come with shouting.
     rows, labels = [], []
