@@ -143,7 +143,8 @@ def remove_repeated_passages(
     def common_runs(own, other):
         return pd.Series([[{"a": a, "b": b} for a, b in shared_runs(x, y)] for x, y in zip(own, other)])
 
-    once = table.dropDuplicates(["id", "version"])
+    # Dealt out by id first, the digests move once for both dropping copies and joining.
+    once = table.repartition("id").dropDuplicates(["id", "version"])
     runs = (
         pairs.join(once.select(F.col("id").alias("first"), F.col("digests").alias("other")), "first")
         .join(once, "id")
