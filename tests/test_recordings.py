@@ -185,6 +185,19 @@ def test_places_equal_linking_all_pairs(spark, data_root):
     assert len(got) == len(want) and sorted(got) == sorted(want, key=lambda r: r[:2])
 
 
+def test_no_task_holds_all_neighbourhoods(spark, data_root, monkeypatch):
+    """Cubes are paired by a shuffle, however small their table looks before it is spread out."""
+    plans = {}
+
+    def kept(df, purpose, store=places.stored):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(places, "stored", kept)
+    recordings.user_places(spark, os.path.join(data_root, "sf0.001"))
+    assert "SortMergeJoin" in plans["cube-pairs"] and "Broadcast" not in plans["cube-pairs"]
+
+
 def test_a_point_shared_by_all_brings_no_pairs_together(spark):
     """Made-up tracks: all pass one point, two are copies, one is part of another."""
     def track(user, k, n, extra=()):

@@ -2,7 +2,8 @@
 
 Positions become points in space, in metres, and fall into cubes so small that all
 stays in one are near each other. So only pairs of neighbouring cubes are looked
-at, which works across the poles and the date line too. Two cubes are linked if
+at, which works across the poles and the date line too. They meet in blocks of
+cubes: each cube stands in its own and looks into those it reaches. Two are linked if
 their first stays are near enough, ruled out if the boxes around their stays are
 too far apart, and otherwise compared by the stays that can decide it.
 """
@@ -21,6 +22,7 @@ from trackflow.operators.components import connected_components, stored
 
 AXES = ("x", "y", "z")
 REACH = 2  # cubes in each direction that may hold a stay near enough
+BLOCK = 4  # cubes along each side of a block
 
 
 def _total(parts) -> Column:
@@ -65,14 +67,18 @@ def user_places(stays: DataFrame, reach_m: float = 200.0) -> DataFrame:
         stays.groupBy("user_id", "cube", "node").agg(F.min("at").alias("one"), corner(F.min).alias("low"), corner(F.max).alias("high")),
         "cubes",
     )
-    near = F.array(*(F.lit(k) for k in range(-REACH, REACH + 1)))
-    shifted = cubes
-    for i in AXES:
-        shifted = shifted.withColumn(f"d{i}", F.explode(near))
-    shifted = shifted.withColumn("cube", F.struct(*((F.col(f"cube.{i}") + F.col(f"d{i}")).alias(i) for i in AXES)))
+
+    def block(shift: int) -> list[Column]:
+        return [F.floor((F.col(f"cube.{i}") + shift) / BLOCK) for i in AXES]
+
+    reaching = cubes
+    for i, first, last in zip(AXES, block(-REACH), block(REACH)):
+        reaching = reaching.withColumn(f"block_{i}", F.explode(F.sequence(first, last)))
+    placed = cubes.withColumns({f"block_{i}": at for i, at in zip(AXES, block(0))})
+    # Spark takes exploded rows for as small as the table they come from, and would broadcast them.
     pairs = stored(
-        shifted.alias("a")
-        .join(cubes.alias("b"), ["user_id", "cube"])
+        reaching.hint("merge").alias("a")
+        .join(placed.alias("b"), ["user_id", *(f"block_{i}" for i in AXES)])
         .where((F.col("a.node") < F.col("b.node")) & (_box_gap("a", "b") <= chord**2))
         .select(
             "user_id",
