@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from trackflow.llm.range_sharding import assign_shards, write_shards
-from trackflow.llm.retrieval_packing import fill_windows, pack_by_retrieval
+from trackflow.llm.retrieval_packing import ShardIndex, fill_windows, pack_by_retrieval
 from trackflow.llm.source_mixing import cycle_weights, draw_mix, mix_plan, split_quotas, water_fill
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -158,3 +158,23 @@ def test_word_cache_gives_the_tokenizers_ids(tokenizer_path):
     for text, data in zip(texts, encoder.encode(texts)):
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(data, encoder.dtype).tolist() == want
+
+
+def test_neighbours_score_as_by_the_formula_without_lists_for_common_tokens():
+    """Made-up documents: token 0 is in all, 1 to 4 in many, the others in few."""
+    source = np.random.default_rng(5)
+    docs = [np.concatenate([[0], source.integers(1, 5, 6), source.integers(5, 200, n)]).astype(np.uint16) for n in source.integers(1, 30, 60)]
+    idf, mean = source.uniform(0.1, 3, 200), np.mean([len(d) for d in docs])
+    index = ShardIndex(docs, idf, mean)
+    assert len(index.owners) <= sum(len(set(d.tolist()) - {0, 1, 2, 3, 4}) for d in docs)
+
+    def score(seed, doc):
+        counts = [(t, np.count_nonzero(doc == t)) for t in set(seed.tolist())]
+        return sum(idf[t] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(doc) / mean)) for t, n in counts)
+
+    free = np.ones(len(docs), bool)
+    for seed in range(0, len(docs), 3):
+        free[seed : seed + 3] = False
+        index.forget_used(free)
+        want = [score(docs[seed], d) for d in docs]
+        assert np.allclose(index.neighbours(seed)[free], np.array(want)[free])

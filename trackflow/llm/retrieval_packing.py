@@ -25,6 +25,8 @@ from trackflow.llm.wordhash import mix
 #: Tokens and documents of one index shard, which one task holds in memory.
 SHARD_TOKENS = 4_000_000
 SHARD_DOCS = 4_000
+#: Tokens in more than this share of a shard's documents have a full row of weights.
+COMMON_SHARE = 0.1
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -59,7 +61,7 @@ def _document_counts(dtype: np.dtype, size: int):
         docs = np.zeros(size, np.int64)
         for batch in batches:
             for ids in batch.column("ids"):
-                docs[_terms(np.frombuffer(ids.as_py(), dtype))[0]] += 1
+                docs[np.frombuffer(ids.as_py(), dtype)] += 1  # once for a token, however often it is there
         seen = np.flatnonzero(docs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(docs[seen])], names=["token", "docs"])
 
@@ -69,12 +71,16 @@ def _document_counts(dtype: np.dtype, size: int):
 def _terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of a document and how often it has each."""
     ids = np.sort(ids, kind="stable")  # a radix sort for 16-bit tokens
-    starts = np.flatnonzero(np.diff(ids, prepend=ids[0] + ids.dtype.type(1)))
-    return ids[starts], np.diff(starts, append=len(ids))
+    starts = np.concatenate([[0], np.flatnonzero(ids[1:] != ids[:-1]) + 1, [len(ids)]])
+    return ids[starts[:-1]], starts[1:] - starts[:-1]
 
 
 class ShardIndex:
-    """Inverted index over the unused documents of one shard, with BM25 weights."""
+    """Index over the unused documents of one shard, with BM25 weights.
+
+    A rare token lists the documents that have it. A common one has a weight for
+    each document, since whole rows add up faster than long lists.
+    """
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float, k1=1.2, b=0.75):
         terms, owners, weights = [], [], []
@@ -86,28 +92,42 @@ class ShardIndex:
             terms.append(term)
             owners.append(np.full(len(term), k))
             weights.append(idf[term] * count * (k1 + 1) / (count + norm))
-        term = np.concatenate(terms)
-        order = np.argsort(term, kind="stable")
-        self.owners = np.concatenate(owners)[order]
-        self.weights = np.concatenate(weights)[order]
+        term, owner, weight = (np.concatenate(c) for c in (terms, owners, weights))
+        common = np.flatnonzero(np.bincount(term, minlength=len(idf)) > COMMON_SHARE * len(docs))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), len(docs)))
+        row = self.row[term]
+        full, rare = row >= 0, np.flatnonzero(row < 0)
+        self.rows[row[full], owner[full]] = weight[full]
+        order = rare[np.argsort(term[rare], kind="stable")]
+        self.owners, self.weights = owner[order], weight[order]
         self.starts = np.searchsorted(term[order], np.arange(len(idf) + 1))
-        self.size = self.listed = len(docs)
+        self.size, self.listed = len(docs), np.arange(len(docs))
 
     def forget_used(self, free: np.ndarray) -> None:
         """Drop the entries of used documents once they are an eighth of those listed."""
-        left = np.count_nonzero(free)
-        if 8 * left > 7 * self.listed:
+        if 8 * np.count_nonzero(free) > 7 * len(self.listed):
             return
         stay = free[self.owners]
         self.starts = np.concatenate([[0], np.cumsum(stay)])[self.starts]
-        self.owners, self.weights, self.listed = self.owners[stay], self.weights[stay], left
+        self.owners, self.weights = self.owners[stay], self.weights[stay]
+        stay = free[self.listed]
+        self.rows, self.listed = self.rows.compress(stay, axis=1), self.listed[stay]
 
     def neighbours(self, seed: int) -> np.ndarray:
         """The score of every unused document of the shard for the seed's terms."""
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self.terms[seed]]
-        owners = np.concatenate([self.owners[s] for s in spans])
-        weights = np.concatenate([self.weights[s] for s in spans])
-        return np.bincount(owners, weights, self.size)
+        terms = self.terms[seed]
+        row = self.row[terms]
+        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms[row < 0]]
+        owners = np.concatenate([self.owners[:0], *(self.owners[s] for s in spans)])
+        weights = np.concatenate([self.weights[:0], *(self.weights[s] for s in spans)])
+        total = np.zeros(len(self.listed))
+        for k in row[row >= 0].tolist():
+            total += self.rows[k]
+        scores = np.zeros(self.size)
+        scores[self.listed] = total
+        return scores + np.bincount(owners, weights, self.size)
 
 
 def fill_windows(index: ShardIndex, lengths: list[int], window: int, used: int) -> Iterator[tuple[int, int, int]]:

@@ -12,7 +12,7 @@ import numpy as np
 from trackflow.llm.common import WORD
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 
 # str.split() also splits at these, which tokenizers take for symbols.
 _SEPARATOR_SYMBOLS = re.compile("[\x1c-\x1f]")
@@ -21,6 +21,33 @@ _LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)
 _LETTERS_ONLY = re.compile(f"[{_LETTERS}]+").fullmatch
 
 
+class _WordIds(dict):
+    """Ids of words as bytes, found when first asked for.
+
+    A word of plain letters goes to the model as it is, once normalised. Capitals
+    and punctuation at its end only lead to the entries of its parts.
+    """
+
+    def __init__(self, tokenizer, dtype: np.dtype):
+        split, normal = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+        self.normal = {ord(c): normal(c) for c in _LETTERS}
+        self.symbols = {ord(c): split(normal(c))[0][0] for c in _LETTERS}
+        self.encode, self.tokenize, self.kind = tokenizer.encode, tokenizer.model.tokenize, dtype.char
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        if not _LETTERS_ONLY(stem):
+            ids = array(self.kind, self.encode(word, add_special_tokens=False).ids).tobytes()
+        elif stem != word:
+            ids = self[stem.translate(self.normal)] + self[word[len(stem) :]]
+        elif (plain := word.translate(self.normal)) != word:
+            ids = self[plain]
+        else:
+            ids = array(self.kind, [token.id for token in self.tokenize(word.translate(self.symbols))]).tobytes()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Ids of whole texts, put together from the remembered ids of their words.
 
@@ -34,46 +61,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype(np.uint16 if self.size <= 2**16 else np.uint32)
-        split, normal = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer.normalize_str
-        self.letters = {ord(c): split(normal(c))[0][0] for c in _LETTERS}
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
-
-    def _stem(self, stem: str) -> bytes:
-        """Ids of a word of plain letters: the model takes it as it is, once normalised."""
-        stem = stem.translate(self.letters)
-        found = self.parts.get(stem)
-        if found is None:
-            ids = [token.id for token in self.model.tokenize(stem)]
-            found = self.parts[stem] = array(self.dtype.char, ids).tobytes()
-        return found
-
-    def _encode(self, part: str) -> bytes:
-        return array(self.dtype.char, self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        stem = word.rstrip(string.punctuation)
-        if not _LETTERS_ONLY(stem):
-            return self._encode(word)
-        if stem == word:
-            return self._stem(stem)
-        tail = word[len(stem) :]
-        if tail not in self.parts:  # no letters: it can't be taken for a stem
-            self.parts[tail] = self._encode(tail)
-        return self._stem(stem) + self.parts[tail]
+        self.words = _WordIds(self.tokenizer, self.dtype)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes of self.dtype."""
         out = []
         for text in texts:
             words = re.findall(WORD, text) if _SEPARATOR_SYMBOLS.search(text) else text.split()
-            if len(self.words) + len(self.parts) > 2 * CACHED_WORDS:
+            if len(self.words) > CACHED_WORDS:
                 self.words.clear()
-                self.parts = {"": b""}
-            for word in set(words).difference(self.words):
-                self.words[word] = self._word(word)
             out.append(b"".join(map(self.words.__getitem__, words)))
         return out
