@@ -160,6 +160,44 @@ def test_word_cache_gives_the_tokenizers_ids(tokenizer_path):
         assert np.frombuffer(data, encoder.dtype).tolist() == want
 
 
+def test_words_in_use_are_not_encoded_again(tokenizer_path, monkeypatch):
+    """Made-up texts bring ever new words beside a few that all of them have."""
+    import tokenizers
+
+    from trackflow.llm import word_tokens
+
+    encoded = Counter()
+
+    class Counting:
+        """The tokenizer or its model, counting the words it gets."""
+
+        def __init__(self, real):
+            self.real = real
+
+        def __getattr__(self, name):
+            found = getattr(self.real, name)
+            if name == "model":
+                return Counting(found)
+            if name not in ("encode", "tokenize"):
+                return found
+
+            def count(word, **options):
+                encoded[word] += 1
+                return found(word, **options)
+
+            return count
+
+    real = tokenizers.Tokenizer.from_file(tokenizer_path)
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Tokenizer", (), {"from_file": lambda path: Counting(real)}))
+    monkeypatch.setattr(word_tokens, "CACHED_WORDS", 40)
+    encoder = word_tokens.WordEncoder(tokenizer_path)
+    for k in range(30):
+        text = "Common words, (in) common " + " ".join(f"new{k}x{n}" for n in range(15))
+        want = real.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == want
+    assert {"common", "words", "(in)"} <= set(encoded) and set(encoded.values()) == {1}
+
+
 def test_neighbours_score_as_by_the_formula_without_lists_for_common_tokens():
     """Made-up documents: token 0 is in all, 1 to 4 in many, the others in few."""
     source = np.random.default_rng(5)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from trackflow.llm.common import stored
 from trackflow.llm.word_tokens import WordEncoder
 from trackflow.llm.wordhash import mix
 
+#: Bytes of text to tokenize at once; the last text may go beyond.
+BLOCK_BYTES = 8_000_000
 #: Tokens and documents of one index shard, which one task holds in memory.
 SHARD_TOKENS = 4_000_000
 SHARD_DOCS = 4_000
@@ -44,8 +47,10 @@ def _tokenizer(path: str, end_id: int):
         end = np.array([end_id], encoder.dtype).tobytes()
         order = mix(np.arange(encoder.size, dtype=np.uint64)).view(np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            blocks = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0)) // BLOCK_BYTES
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
+            for start, stop in zip(starts, [*starts[1:], len(batch)]):
+                part = batch.slice(start, stop - start)
                 ids = [x + end for x in encoder.encode([t.as_py() or "" for t in part.column("text")])]
                 places = [int(order[np.frombuffer(x, encoder.dtype)].min()) for x in ids]
                 yield pa.RecordBatch.from_arrays(
