@@ -1,4 +1,9 @@
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from trackflow.llm.common import BATCH_BYTES
 
 
 def test_stages_work_on_what_the_one_before_kept(spark, prose, tmp_path):
@@ -22,3 +27,18 @@ def test_stages_work_on_what_the_one_before_kept(spark, prose, tmp_path):
     assert sorted(kept["exact_dedup"]) == [*range(30), 101]
     assert sorted(kept["near_dedup"]) == list(range(30))
     assert len(kept["mix"]) >= 40 and set(kept["pack"]) == set(kept["mix"])
+
+
+@pytest.mark.parametrize("name", ["quality", "near_dedup", "pack"])
+def test_python_workers_get_long_texts_in_small_batches(spark, name):
+    session = spark.newSession()  # without the settings that other tests left
+    docs = session.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+    dict(corpus_pipeline.STAGES)[name](session, docs.limit(0), "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [len(batch)], "bytes": [batch.nbytes]})
+
+    found = docs.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r.rows for r in found) == 3000
+    assert max(r.bytes for r in found) < BATCH_BYTES + 20_000

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.llm.common import WORD, free_name
+from trackflow.llm.common import WORD, bound_batches, free_name
 from trackflow.llm.wordhash import sequence_hashes, word_hashes
 
 _WORD = re.compile(WORD)
@@ -115,6 +115,7 @@ def judge_lines(
     rejected; its clean text is empty. Repeated rows get equal results, an empty
     table gives an empty one. The column gets underscores if docs has its name.
     """
+    bound_batches(docs.sparkSession)
     fields = _COUNTS + (", clean_text string" if with_text else "")
     types = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string()}
     result = pa.struct([(name, types[kind]) for name, kind in map(str.split, fields.split(","))])

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.common import connected_components, free_name, stored
+from trackflow.llm.common import bound_batches, connected_components, free_name, stored
 from trackflow.llm.wordhash import mix, shingle_set
 
 HALVES = 12  # half keys in each of the two collections; the tables are their pairs
@@ -226,6 +226,7 @@ def near_duplicates(
     text, it has none, is linked with nothing and stays. NULL ids count as larger
     than others. Repeated rows get equal results; an empty table an empty one.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("text")
     )

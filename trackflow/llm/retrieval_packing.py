@@ -19,12 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.llm.common import stored
+from trackflow.llm.common import BATCH_BYTES, bound_batches, stored
 from trackflow.llm.word_tokens import WordEncoder
 from trackflow.llm.wordhash import mix
 
-#: Bytes of text to tokenize at once; the last text may go beyond.
-BLOCK_BYTES = 8_000_000
 #: Tokens and documents of one index shard, which one task holds in memory.
 SHARD_TOKENS = 4_000_000
 SHARD_DOCS = 4_000
@@ -47,7 +45,7 @@ def _tokenizer(path: str, end_id: int):
         end = np.array([end_id], encoder.dtype).tobytes()
         order = mix(np.arange(encoder.size, dtype=np.uint64)).view(np.int64)
         for batch in batches:
-            blocks = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0)) // BLOCK_BYTES
+            blocks = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0)) // BATCH_BYTES
             starts = np.flatnonzero(np.diff(blocks, prepend=-1)).tolist()
             for start, stop in zip(starts, [*starts[1:], len(batch)]):
                 part = batch.slice(start, stop - start)
@@ -57,6 +55,8 @@ def _tokenizer(path: str, end_id: int):
                     [part.column("id"), pa.array(places, pa.int64()), pa.array(ids, pa.binary())],
                     names=["id", "place", "ids"],
                 )
+        # The worker lives on, and would keep what its largest block needed.
+        pa.default_memory_pool().release_unused()
 
     return tokenize
 
@@ -219,6 +219,7 @@ def pack_by_retrieval(
     and end_id; an empty or NULL text is end_id alone. Rows that share an id are
     packed one by one. An empty table gives no pieces. Other columns are not read.
     """
+    bound_batches(docs.sparkSession)
     id_type = dict(docs.dtypes)[id_col]
     encoder = _encoder(tokenizer_path)
     tokens = stored(
