@@ -1,5 +1,6 @@
 """Map cells and fastest stretches against exact arithmetic and plain loops."""
 
+import datetime as dt
 import os
 import random
 from fractions import Fraction
@@ -7,10 +8,12 @@ from math import floor
 
 import numpy as np
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from tests.test_recordings import activities, km
 from trackflow.operators import heatmap, track_scan
 from trackflow.operators.cleaning import stage_points
+from trackflow.schemas import RAW_POINTS
 from trackflow.sources.tables import load_raw_points
 
 
@@ -72,6 +75,20 @@ def test_heatmap_counts_activities_and_users(spark, odd):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_tasks_hold_no_table_of_all_cells_and_users(spark):
+    """Made-up points in one cell: a user twice with equal rows, and activities without a user."""
+    at = dt.datetime(2012, 5, 1)
+    rows = [(user, activity, 40.5, 116.5, None, at) for user, activity in [("u", "1"), ("u", "1"), ("u", "2"), ("v", "1"), (None, "1"), (None, "2")]]
+    schema = StructType([StructField(f.name, f.dataType) for f in RAW_POINTS])
+    found = heatmap.travel_heatmap(stage_points(spark.createDataFrame(rows, schema)))
+    assert found.columns == ["level", "cell_lat", "cell_lon", "activities", "users"]
+    want = {(n, floor(40.5 * 2**n), floor(116.5 * 2**n), 5, 3) for n in range(heatmap.FINEST + 1)}
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    # Only the last step, with a row for each cell, still gathers its rows in a hash table.
+    assert plan.count("HashAggregate(") == 1 and plan.count("SortAggregate(") == 1
+
+
 def fastest(points):
     best = None
     for a in range(len(points)):

travel_heatmap: sort cells by user instead of gathering them in hash tables

Symptom: travel_heatmap spilled to disk once a task's share of cells outgrew its memory.
Evidence: nearly every (cell, user) row is distinct, yet three steps in a row held them all in hash tables. Over 3.26 million points with a 1.5 GB heap for six tasks, they spilled 460 MB to disk; the fullest task held 277 MB.
Fix: Rows go to the tasks by cell and user uncombined, are sorted there, and are summed up one cell at a time. Only the last step, with one row for each cell, still uses a hash table. The session setting that lets Spark sum up sorted rows in order is switched on unless the session has its own value.
Effect: at 1 GB of input CPU 2207 -> 1571 s, shuffle 4.33 -> 3.63 GB, spill 1.47 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 134 -> 65 s, peak JVM execution memory of a task 1342 -> 671 MB; at 6 GB of input CPU 9936 -> 9183 s, shuffle 27.03 -> 22.57 GB, spill 8.66 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 145 -> 87 s, peak JVM execution memory of a task 2080 -> 403 MB; with hot keys, at 1 GB of input CPU 6486 -> 5990 s, shuffle 16.44 -> 13.78 GB, spill 5.35 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 498 -> 346 s, peak JVM execution memory of a task 3911 -> 436 MB.

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackflow.operators.track_scan import Track, jumps, scan_activities
@@ -18,6 +18,7 @@ from trackflow.operators.track_scan import Track, jumps, scan_activities
 FINEST = 10
 SLICE_CELLS = 2_000_000  # lines are traced in slices that touch about so many cells
 NEAR = 1e-6  # a crossing this near to a cell's corner, in cells, is computed exactly
+_SORTED_SETTING = "spark.sql.execution.replaceHashWithSortAgg"
 
 
 def _crossings(x0: np.ndarray, y0: np.ndarray, x1: np.ndarray, y1: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +92,25 @@ def touched_cells(track: Track, max_kph: float) -> tuple[np.ndarray, np.ndarray]
     return found // around, found % around - around // 2
 
 
+def sum_sorted_rows_in_order(spark: SparkSession) -> None:
+    """Let Spark aggregate rows that are already sorted by their group one group at a time.
+
+    Otherwise it holds all groups of a task in a hash table. The setting stays with the
+    session and changes no results; a value that the session already has is kept.
+    """
+    if spark.conf.get(_SORTED_SETTING, None) is None:
+        spark.conf.set(_SORTED_SETTING, "true")
+
+
 def travel_heatmap(staged: DataFrame, max_kph: float = 1000.0) -> DataFrame:
     """Activities and users passing through every map cell at levels 0 to 10.
 
-    Each activity is scanned once and gives each of its cells once, so counting needs
-    no distinct rows; a cell that everybody passes is summed up in every task first.
+    Each activity is scanned once and gives each of its cells once. Nearly all of these
+    rows differ, so they are sorted by cell and user rather than gathered in hash tables,
+    and a user counts with the first activity in a cell. A cell that everybody passes is
+    spread over tasks by user, and summed up in every task first.
     """
+    sum_sorted_rows_in_order(staged.sparkSession)
 
     def cells(track: Track) -> dict[str, np.ndarray]:
         lat, lon = touched_cells(track, max_kph)
@@ -106,7 +120,10 @@ def travel_heatmap(staged: DataFrame, max_kph: float = 1000.0) -> DataFrame:
             lat, lon = np.unique(np.stack([lat >> 1, lon >> 1]), axis=1)
         return dict(zip(("level", "cell_lat", "cell_lon"), map(np.concatenate, zip(*levels))))
 
-    cell = ["level", "cell_lat", "cell_lon"]
     passed = scan_activities(staged, cells, "level int, cell_lat long, cell_lon long")
-    by_user = passed.groupBy(*cell, "user_id").agg(F.count("*").alias("activities"))
-    return by_user.groupBy(*cell).agg(F.sum("activities").alias("activities"), F.count("*").alias("users"))
+    cell = ["cell_lat", "cell_lon", "level"]  # sorting is faster with the levels, of which there are few, last
+    nth = F.row_number().over(Window.partitionBy(*cell, "user_id").orderBy(F.lit(1)))
+    counts = passed.withColumn("nth", nth).groupBy(*cell).agg(
+        F.count("*").alias("activities"), F.count_if(F.col("nth") == 1).alias("users")
+    )
+    return counts.select("level", "cell_lat", "cell_lon", "activities", "users")
