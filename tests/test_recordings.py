@@ -4,10 +4,12 @@ import datetime as dt
 import math
 import os
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql.types import StructField, StructType
 
 from tests.compare import assert_same, duck, spark_rows
 from trackflow.jobs import recordings, recordings_sql, stores, stores_sql
@@ -210,6 +212,24 @@ def test_a_point_shared_by_all_brings_no_pairs_together(spark):
     assert {tuple(r) for r in found.collect()} == {("u", "3", "v", "copy", 13, 13, 13), ("u", "4", "w", "part", 13, 11, 11)}
 
 
+def test_points_are_read_twice_to_find_those_shared(spark, monkeypatch):
+    """Made-up tracks: a copy under no user at all, each of its rows twice, and one of other points."""
+    plans = {}
+
+    def kept(df, purpose, store=copies.stored):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(copies, "stored", kept)
+    rows = [(user, name, lat, 116 + i / 1000, None, START + dt.timedelta(seconds=i))
+            for user, name, lat in [("u", "a", 40.0), (None, "b", 40.0), (None, "b", 40.0), ("u", "c", 41.0)] for i in range(12)]
+    schema = StructType([StructField(f.name, f.dataType) for f in RAW_POINTS])
+    found = copies.copied_activities(stage_points(spark.createDataFrame(rows, schema)))
+    assert [tuple(r) for r in found.collect()] == [(None, "b", "u", "a", 12, 12, 12)]
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plans.get("counts", "") + plans["shared-points"])
+    assert len([columns for columns in scans if "n#" not in columns]) == 2
+
+
 def test_equal_points_need_equal_rows(spark):
     """Made-up file with a point three times, a NULL and a NaN altitude."""
     from trackflow.schemas import TRACK_FILES

@@ -25,8 +25,11 @@ def copied_activities(staged: DataFrame, min_common: int = 10, min_percent: int
     """
     activity = F.struct("user_id", "activity_id").alias("activity")
     points = stored(staged.select(activity, F.struct(*POINT).alias("point")).distinct(), "points")
-    shared = points.groupBy("point").agg(F.count("*").alias("seen")).where("seen > 1")
-    sizes = points.groupBy("activity").agg(F.count("*").alias("size"))
+    # One pass counts the activities of each point and the points of each activity.
+    counts = points.groupingSets([["point"], ["activity"]], "point", "activity").agg(F.count("*").alias("n"))
+    counts = stored(counts.where("n > 1 OR point IS NULL"), "counts")
+    shared = counts.where("point IS NOT NULL").select("point", F.col("n").alias("seen"))
+    sizes = counts.where("point IS NULL").select("activity", F.col("n").alias("size"))
     shared = stored(points.join(shared, "point").join(sizes, "activity"), "shared-points")
 
     # Points of the activity alone are its rarest, so they use up places first.
