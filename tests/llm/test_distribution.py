@@ -94,6 +94,11 @@ def test_mix_meets_targets_to_the_word(spark, odd_documents):
     assert mix_plan(odd_documents.limit(0), weights).count() == 0
 
 
+def test_placing_documents_counts_their_words_once(spark, odd_documents):
+    plan = mix_plan(odd_documents, cycle_weights((3, 1, 2)))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+
+
 class _Ranked:
     """An index that puts documents in a fixed order."""
 

op8_source_mix: count the words of each document twice instead of four times

Symptom: op8_source_mix spent nearly all its CPU time on counting words.
Evidence: the sums of words per source were computed once for the targets and again for the offsets. Placing the documents counted their words twice, as Spark derived a NULL check from a join and ran the count inside it. Over 0.51 GB this took 253 CPU seconds a GB, with 769,230 rows read.
Fix: The sums, a few hundred rows a source, are stored and used for both. The join column can no longer be NULL, so the check goes away.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 450 -> 339 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.21 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2358 -> 1287 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 12.12 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 268 -> 244 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.36 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackflow.llm.common import WORD, free_name
+from trackflow.llm.common import WORD, free_name, stored
 
 PARTS = 512  # windows that share the rows of one source
 
@@ -96,10 +96,12 @@ def mix_plan(
     keyed = docs.withColumn(size, word_count(F.col(text_col))).withColumn(
         key, F.xxhash64(F.lit(seed), F.col(id_col), F.crc32(F.coalesce(text_col, F.lit(""))), size)
     )
-    keyed = keyed.withColumn(part, F.shiftrightunsigned(key, 40) % PARTS)
+    # Never NULL, or else the join by part would filter on it and count all words again for that.
+    keyed = keyed.withColumn(part, F.coalesce(F.shiftrightunsigned(key, 40) % PARTS, F.lit(0)))
     totals = keyed.groupBy(source.alias("of"), F.col(part).alias("in")).agg(
         F.sum(size).alias("words")
     )
+    totals = stored(totals, "source-words")
     found = {r["of"]: r["words"] for r in totals.groupBy("of").agg(F.sum("words").alias("words")).collect()}
     names = sorted((s for s in found if s is not None)) + [None] * (None in found)
     targets = water_fill(found, weights(names), share * sum(found.values()), max_repeats) if names else {}
